@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import build, laps, marts, staging
+from pitwall.plans import build, laps, marts, quality, staging
 from pitwall.session import work_dir
 from pitwall.sources.tables import RawTables
 
@@ -198,3 +198,37 @@ def row_at_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def track_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return laps.track_position(_progress(_raw(spark, base_dir))[0])
+
+
+# ----------------------------------------------------------------------------- data quality
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_not_null(_raw(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(_raw(spark, base_dir))
+
+
+def check_unique_combination(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique_combination(_raw(spark, base_dir))
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_accepted_values(_raw(spark, base_dir))
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_relationships(_raw(spark, base_dir))
+
+
+def check_expression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_expression(_raw(spark, base_dir))
+
+
+def check_laps_have_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_laps_have_drivers(_raw(spark, base_dir))
+
+
+def check_locations_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_locations_match(_raw(spark, base_dir))
