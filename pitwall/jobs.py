@@ -10,10 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.plans import build, laps, marts, quality, staging
+from pitwall.plans import build, ingest, laps, marts, quality, staging
+from pitwall.plans import raw_load as raw_loading
 from pitwall.session import work_dir
-from pitwall.sources.tables import RawTables
+from pitwall.sources.api import exploded_records
+from pitwall.sources.schemas import ENDPOINT_SCHEMAS
+from pitwall.sources.tables import RawTables, read_api_responses, read_manifest
 
 
 def _raw(spark: SparkSession, base_dir: str) -> RawTables:
@@ -232,3 +236,101 @@ def check_laps_have_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_locations_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_locations_match(_raw(spark, base_dir))
+
+
+# ----------------------------------------------------------------------------- ingestion
+
+def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_api_responses(spark, base_dir)
+
+
+def _given_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_manifest(spark, os.path.join(base_dir, "ingest_manifest.parquet"))
+
+
+def payload_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed car samples of every accepted car_data response body, with their source response
+    and array position."""
+    resp = _responses(spark, base_dir).filter((F.col("endpoint") == "car_data") & (F.col("status_code") == 200))
+    return exploded_records(resp, "body", ENDPOINT_SCHEMAS["car_data"], ["response_id"], index="idx").select(
+        "response_id", F.col("idx").cast("long").alias("idx"), "session_key", "meeting_key", "driver_number",
+        "date", "speed", "rpm", "n_gear", "throttle", "brake", "drs")
+
+
+def recent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.recent_sessions(_responses(spark, base_dir))
+
+
+def valid_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.valid_sessions(_responses(spark, base_dir))
+
+
+def dimension_work_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.dimension_work_list(ingest.valid_sessions(_responses(spark, base_dir)))
+
+
+def fact_work_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.fact_work_list(ingest.valid_sessions(_responses(spark, base_dir)))
+
+
+def partition_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.work_units(_responses(spark, base_dir))
+
+
+def pending_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    units = ingest.work_units(_responses(spark, base_dir))
+    return ingest.pending_partitions(units, _given_manifest(spark, base_dir)).select(
+        "endpoint", "session_key", "driver_number", "prefix")
+
+
+def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    responses = _responses(spark, base_dir)
+    pending = ingest.pending_partitions(ingest.work_units(responses), _given_manifest(spark, base_dir))
+    return ingest.fetch_outcomes(pending, responses, ingest.session_records(responses))
+
+
+def fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _outcomes(spark, base_dir).select("endpoint", "session_key", "driver_number", "outcome", "records",
+                                             "error")
+
+
+def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the ok units of a run into a fresh folder and report what was written, read back."""
+    responses = _responses(spark, base_dir)
+    run = work_dir(spark, "partitioned_write")
+    ok = _outcomes(spark, base_dir).filter(F.col("outcome") == "ok")
+    landing = os.path.join(run, "landing")
+    endpoints = ingest.land_units(ok, ingest.session_records(responses), landing)
+    return ingest.written_summary(ingest.landed_files(spark, landing, endpoints))
+
+
+def _ingest_run(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, str, str]:
+    run = work_dir(spark, label)
+    manifest_path = ingest.seed_manifest(_given_manifest(spark, base_dir), os.path.join(run, "manifest"))
+    landing = os.path.join(run, "landing")
+    report = ingest.weekly_ingest(_responses(spark, base_dir), manifest_path, landing, os.path.join(run, "scratch"))
+    report_path = os.path.join(run, "report")
+    report.write.parquet(report_path)
+    return spark.read.parquet(report_path), manifest_path, landing
+
+
+def weekly_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land one week into a fresh landing folder and manifest copy; the outcome of every unit."""
+    report, _, _ = _ingest_run(spark, base_dir, "weekly_ingest")
+    return report.select("endpoint", "session_key", "driver_number", "prefix", "outcome", "record_count")
+
+
+def completion_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The completion records a weekly run appends to its manifest."""
+    _, manifest_path, _ = _ingest_run(spark, base_dir, "completion_manifest")
+    after = read_manifest(spark, manifest_path)
+    return after.join(_given_manifest(spark, base_dir).select("prefix"), "prefix", "left_anti")
+
+
+def raw_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land a week, then load the completed landed units into the raw tables; rows per load."""
+    _, manifest_path, landing = _ingest_run(spark, base_dir, "raw_load")
+    out = os.path.join(os.path.dirname(landing), "raw")
+    tables = raw_loading.raw_load(spark, landing, read_manifest(spark, manifest_path), out,
+                                  fp3_result=_raw(spark, base_dir).fp3_results)
+    return raw_loading.load_counts(tables)

@@ -84,8 +84,9 @@ MANIFEST = _struct(
 
 # Record schemas of the API endpoints as landed. Timestamps arrive as ISO text with an
 # offset and are declared as zoned timestamps so that the offset is honoured; they are
-# converted to zone-less UTC after parsing. session_result carries its qualifying times
-# as one array.
+# converted to zone-less UTC after parsing. session_result carries its times as one JSON
+# value (an array of the three qualifying times, or a single time) kept as text and split
+# into duration_q1..q3 when loaded.
 _ZONED = T.TimestampType()
 
 
@@ -99,7 +100,7 @@ ENDPOINT_SCHEMAS: dict[str, T.StructType] = {
     "laps": _struct(*_DRIVER_KEYS, *_landing(LAP_FIELDS)),
     "stints": _struct(*_DRIVER_KEYS, *STINT_FIELDS),
     "session_result": _struct(
-        *_DRIVER_KEYS, ("position", L), ("number_of_laps", L), ("duration", T.ArrayType(D)),
+        *_DRIVER_KEYS, ("position", L), ("number_of_laps", L), ("duration", S),
         ("dnf", B), ("dns", B), ("dsq", B),
     ),
     "car_data": _struct(*_DRIVER_KEYS, *_landing(CAR_FIELDS)),
