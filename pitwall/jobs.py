@@ -18,6 +18,10 @@ from pitwall.session import work_dir
 from pitwall.sources.api import exploded_records
 from pitwall.sources.schemas import ENDPOINT_SCHEMAS
 from pitwall.sources.tables import RawTables, read_api_responses, read_manifest
+from pitwall.streaming import fastest_lap as stream_laps
+from pitwall.streaming import landing as stream_landing
+from pitwall.streaming import sources as stream_sources
+from pitwall.streaming import telemetry as stream_telemetry
 
 
 def _raw(spark: SparkSession, base_dir: str) -> RawTables:
@@ -334,3 +338,37 @@ def raw_load(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = raw_loading.raw_load(spark, landing, read_manifest(spark, manifest_path), out,
                                   fp3_result=_raw(spark, base_dir).fp3_results)
     return raw_loading.load_counts(tables)
+
+
+# ----------------------------------------------------------------------------- streaming
+
+def fastest_lap_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fastest laps maintained by a stream over the lap files, after all laps have arrived."""
+    run = work_dir(spark, "fastest_lap_stream")
+    raw = _raw(spark, base_dir)
+    out = os.path.join(run, "fastest_lap")
+    q = stream_laps.start_fastest_lap_stream(stream_sources.stream_raw(spark, base_dir, "laps"), raw.sessions,
+                                             raw.stints, out, os.path.join(run, "checkpoint"))
+    q.awaitTermination()
+    return stream_laps.read_result(spark, out)
+
+
+def telemetry_fact_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The telemetry fact appended by a stream-stream join of the two sample feeds."""
+    run = work_dir(spark, "telemetry_fact_stream")
+    out = os.path.join(run, "telemetry_all")
+    q = stream_telemetry.start_telemetry_stream(stream_sources.stream_raw(spark, base_dir, "car_telemetry"),
+                                                stream_sources.stream_raw(spark, base_dir, "car_location"),
+                                                out, os.path.join(run, "checkpoint"))
+    q.awaitTermination()
+    return spark.read.parquet(out).select(*marts.TELEMETRY_COLUMNS)
+
+
+def landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records appended per accepted API response by the landing stream."""
+    run = work_dir(spark, "landing_stream")
+    root = os.path.join(run, "tables")
+    q = stream_landing.start_landing_stream(stream_sources.stream_api_responses(spark, base_dir), root,
+                                            os.path.join(run, "checkpoint"))
+    q.awaitTermination()
+    return stream_landing.landed_counts(spark, root)
