@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans import build, ingest, laps, marts, quality, staging
+from pitwall.plans import quality_report as quality_reporting
 from pitwall.plans import raw_load as raw_loading
 from pitwall.session import work_dir
 from pitwall.sources.api import exploded_records
@@ -372,3 +373,11 @@ def landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                             os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return stream_landing.landed_counts(spark, root)
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts into a fresh folder, then report every declared check on the raw tables,
+    staging models and the marts as written."""
+    raw = _raw(spark, base_dir)
+    marts_built = build.build_marts(raw, work_dir(spark, "quality_report"))
+    return quality_reporting.quality_report(raw, marts_built)

@@ -84,3 +84,26 @@ def test_locations_match_reports_cross_session_and_null_positions(spark):
               car_location=[loc(1, 4, at(0), 1, 1), loc(2, 4, at(1), 2, 2), loc(1, 81, at(2), None, 3)])
     got = sorted(_rows(quality.check_locations_match(t).select("session_id", "driver_number", "x")))
     assert got == [(1, 4, 2.0), (1, 81, None)]
+
+
+def test_quality_report_covers_every_declared_check(spark):
+    from pitwall.plans import marts
+    from pitwall.plans.quality_report import DECLARED_CHECKS, quality_report
+
+    t = clean(spark, laps=[lap(1, 4, 2, 80.0), lap(1, 44, 2, -1.0)],
+              car_telemetry=[car(1, 4, at(0), brake=100), car(1, 81, at(0)), car(1, 81, at(0))])
+    built = {"dim_sessions": marts.dim_sessions(t["sessions"]),
+             "fastest_lap": marts.fastest_lap(t["laps"], t["sessions"], t["stint"]),
+             "telemetry_4": marts.telemetry_fact(t["car_telemetry"], t["car_location"], [4]),
+             "telemetry_81": marts.telemetry_fact(t["car_telemetry"], t["car_location"], [81])}
+    report = {(r.object, r.check, r.target): r.failures for r in quality_report(t, built).collect()}
+    assert len(DECLARED_CHECKS) == 162 and len(report) == 164
+    failing = {k: v for k, v in report.items() if v}
+    assert failing == {
+        ("stg_laps", "expression", "lap_duration >= 0"): 1,
+        ("stg_car_telemetry", "accepted_values", "brake"): 1,
+        ("stg_car_telemetry", "unique_combination", "session_id,driver_number,time,time_loaded"): 1,
+        ("telemetry_4", "accepted_values", "brake"): 1,
+        ("telemetry_81", "unique_combination", "session_id,driver_number,time"): 1,
+        ("tests", "singular", "laps_have_driver_metadata"): 1,
+    }
