@@ -168,8 +168,15 @@ def nearest_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _progress(raw: RawTables) -> tuple[DataFrame, DataFrame]:
-    fastest = _fastest(raw)
-    return laps.lap_progress(laps.fastest_lap_telemetry(fastest, raw.car, raw.location)), fastest
+    """The fastest-lap mart and the progress traces, each computed once and written to the
+    run's folder: the traces feed several branches of a plan, and rereading a written table
+    is far cheaper than scanning the sample feeds again for each branch."""
+    spark = raw.spark
+    run = work_dir(spark, "lap_analysis")
+    fastest = build.write_table(_fastest(raw), os.path.join(run, "fastest_lap"))
+    trace = laps.fastest_lap_telemetry(fastest, raw.car, raw.location)
+    progress = build.write_table(laps.lap_progress(trace), os.path.join(run, "lap_progress"))
+    return progress, fastest
 
 
 def lap_progress(spark: SparkSession, base_dir: str) -> DataFrame:

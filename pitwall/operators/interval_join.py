@@ -24,18 +24,23 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
+def window_buckets(windows: DataFrame, start_col: str, end_col: str,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each window once per time bucket it overlaps, in column ``_bucket``."""
+    return windows.withColumn(
+        "_bucket",
+        F.explode(F.sequence(time_bucket(F.col(start_col), bucket_seconds),
+                             time_bucket(F.col(end_col), bucket_seconds))))
+
+
 def interval_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time_col: str,
                   start_col: str, end_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Pairs of (window, event) with equal ``keys`` and ``start <= time <= end``.
 
     Both ends are inclusive; windows with a NULL bound match nothing. The output has the
     window's columns followed by the event's, with ``keys`` once."""
-    w = windows.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull())
-    w = w.withColumn(
-        "_bucket",
-        F.explode(F.sequence(time_bucket(F.col(start_col), bucket_seconds),
-                             time_bucket(F.col(end_col), bucket_seconds))),
-    )
+    w = window_buckets(windows.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull()),
+                       start_col, end_col, bucket_seconds)
     e = events.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
     joined = w.join(e, [*keys, "_bucket"], "inner")
     return joined.filter(F.col(time_col).between(F.col(start_col), F.col(end_col))).drop("_bucket")

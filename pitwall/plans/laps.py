@@ -21,7 +21,7 @@ from pitwall.functions import (
     truncate_millis,
     upper_text,
 )
-from pitwall.operators.interval_join import interval_join
+from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, interval_join, time_bucket, window_buckets
 from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time
 from pitwall.plans.marts import LAP_KEY, dim_sessions, moving_samples
 
@@ -62,19 +62,27 @@ def fastest_lap_window(fastest: DataFrame, whole_seconds: bool = False) -> DataF
 
 
 def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
-                       window_cols: Sequence[str] = ()) -> DataFrame:
+                       window_cols: Sequence[str] = (), sparse_windows: bool = True) -> DataFrame:
     """Telemetry fact rows (moving car samples matched to positions at the same time and
     driver) that fall inside a window of the same session and driver, both ends inclusive.
 
     ``windows`` has session_id, driver_number, time_start, time_end and ``window_cols``.
     Car samples are cut to the windows first (a bucketed interval join), so only the
     samples of interest reach the exact-time join with the position feed; the result equals
-    joining the whole fact to the windows."""
+    joining the whole fact to the windows. With ``sparse_windows`` (windows cover a small
+    share of the feed, e.g. one lap per driver) the position feed is also cut to the
+    windows' (driver, time bucket) set before it is shuffled; the set has one row per
+    bucket of a window, so it is small enough for the planner to broadcast."""
     cars = moving_samples(car).withColumnRenamed("n_gear", "gear")
     win = windows.select("session_id", "driver_number", F.col("time_start").alias("_ws"),
                          F.col("time_end").alias("_we"), *window_cols)
     cut = interval_join(cars, win, ["session_id", "driver_number"], "time", "_ws", "_we")
     loc = location.select("driver_number", F.col("date").alias("time"), "x", "y")
+    if sparse_windows:
+        buckets = window_buckets(win.filter(F.col("_ws").isNotNull() & F.col("_we").isNotNull()), "_ws", "_we")
+        loc = (loc.withColumn("_bucket", time_bucket(F.col("time"), DEFAULT_BUCKET_SECONDS))
+               .join(buckets.select("driver_number", "_bucket").distinct(), ["driver_number", "_bucket"],
+                     "left_semi").drop("_bucket"))
     return cut.join(loc, ["driver_number", "time"], "inner").select(
         "session_id", "driver_number", *window_cols, "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake")
 
@@ -83,7 +91,7 @@ def fastest_lap_telemetry(fastest: DataFrame, car: DataFrame, location: DataFram
                           whole_seconds: bool = False) -> DataFrame:
     """Telemetry fact samples recorded during each driver's fastest lap (window ends inclusive)."""
     windows = fastest_lap_window(fastest, whole_seconds).filter(F.col("time_end").isNotNull())
-    return samples_in_windows(car, location, windows).select(*TRACE_COLUMNS)
+    return samples_in_windows(car, location, windows, sparse_windows=True).select(*TRACE_COLUMNS)
 
 
 def lap_window_join(laps: DataFrame, car: DataFrame, location: DataFrame) -> DataFrame:
@@ -94,7 +102,8 @@ def lap_window_join(laps: DataFrame, car: DataFrame, location: DataFrame) -> Dat
                        "lap_duration").distinct()
                .select("session_id", "driver_number", "lap_number", F.col("date_start").alias("time_start"),
                        add_seconds("date_start", "lap_duration").alias("time_end")))
-    return samples_in_windows(car, location, windows, ["lap_number"])
+    # Lap windows tile the feed, so cutting the position feed to them first would save nothing.
+    return samples_in_windows(car, location, windows, ["lap_number"], sparse_windows=False)
 
 
 def fastest_lap_metadata(fastest: DataFrame) -> DataFrame:
