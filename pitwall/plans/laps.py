@@ -23,6 +23,7 @@ from pitwall.functions import (
 )
 from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, interval_join, time_bucket, window_buckets
 from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time
+from pitwall.operators.sizing import broadcast_if_small
 from pitwall.plans.marts import LAP_KEY, dim_sessions, moving_samples
 
 TRACE_COLUMNS = ["session_id", "driver_number", "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
@@ -72,7 +73,7 @@ def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
     joining the whole fact to the windows. With ``sparse_windows`` (windows cover a small
     share of the feed, e.g. one lap per driver) the position feed is also cut to the
     windows' (driver, time bucket) set before it is shuffled; the set has one row per
-    bucket of a window, so it is small enough for the planner to broadcast."""
+    bucket of a window and is broadcast after a size check."""
     cars = moving_samples(car).withColumnRenamed("n_gear", "gear")
     win = windows.select("session_id", "driver_number", F.col("time_start").alias("_ws"),
                          F.col("time_end").alias("_we"), *window_cols)
@@ -80,9 +81,9 @@ def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
     loc = location.select("driver_number", F.col("date").alias("time"), "x", "y")
     if sparse_windows:
         buckets = window_buckets(win.filter(F.col("_ws").isNotNull() & F.col("_we").isNotNull()), "_ws", "_we")
+        keep = broadcast_if_small(buckets.select("driver_number", "_bucket").distinct())
         loc = (loc.withColumn("_bucket", time_bucket(F.col("time"), DEFAULT_BUCKET_SECONDS))
-               .join(buckets.select("driver_number", "_bucket").distinct(), ["driver_number", "_bucket"],
-                     "left_semi").drop("_bucket"))
+               .join(keep, ["driver_number", "_bucket"], "left_semi").drop("_bucket"))
     return cut.join(loc, ["driver_number", "time"], "inner").select(
         "session_id", "driver_number", *window_cols, "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake")
 

@@ -24,14 +24,8 @@ KEYS = ["endpoint", "session_key", "driver_number", "response_id"]
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
-            "batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy("batch_id")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
