@@ -243,7 +243,7 @@ def nearest_by_time(laps: DataFrame, location: DataFrame) -> DataFrame:
                       F.col("date_start").alias("probe_time")).distinct())
     loc = location.select(F.col("session_key").alias("session_id"), "driver_number",
                           F.col("date").alias("sample_time"), "x", "y")
-    chosen = nearest_in_time(probes, loc, LAP_KEY, "probe_time", "sample_time")
+    chosen = broadcast_if_small(nearest_in_time(probes, loc, LAP_KEY, "probe_time", "sample_time"))
     at_time = chosen.join(loc, [*LAP_KEY, "sample_time"], "inner")
     key = ["session_id", "driver_number", "lap_number", "probe_time"]
     best = at_time.groupBy(*key, "sample_time").agg(

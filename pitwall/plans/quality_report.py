@@ -13,6 +13,7 @@ relationships, and false rows for range rules (NULL passes).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -134,6 +135,7 @@ DECLARED_CHECKS: list[Check] = (
 )
 
 CROSS_TABLE_TESTS = ("laps_have_driver_metadata", "telemetry_locations_match_source")
+REPORT_SCHEMA = "object string, check string, target string, failures bigint"
 
 
 def _row(check: Check, failures) -> DataFrame:
@@ -141,44 +143,60 @@ def _row(check: Check, failures) -> DataFrame:
                            F.lit(check.target).alias("target"), F.col("failures").cast("long"))
 
 
-def _count_checks(obj: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    """not_null, expression and accepted_values checks of one object in one aggregate."""
+# Raw column -> its name in the staging model (other columns keep their names).
+STAGED_NAMES = {"session_key": "session_id", "meeting_key": "meeting_id", "date": "time"}
+
+
+def _count_checks(df: DataFrame, checks: list[tuple[Check, str]]) -> DataFrame:
+    """not_null, expression and accepted_values checks evaluated in one aggregate over ``df``.
+
+    Each entry pairs a check with the column (or expression) it reads in ``df``."""
     exprs = []
-    for i, c in enumerate(checks):
+    for i, (c, target) in enumerate(checks):
         if c.kind == "not_null":
-            e = F.count_if(F.col(c.target).isNull())
+            e = F.count_if(F.col(target).isNull())
         elif c.kind == "expression":
-            bad = ~F.expr(c.target)
+            bad = ~F.expr(target)
             e = F.count_if(F.expr(c.where) & bad if c.where else bad)
         else:
-            col = F.col(c.target)
+            col = F.col(target)
             e = F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(c.values)), col))
         exprs.append(e.cast("long").alias(f"c{i}"))
     agg = df.agg(*exprs)
-    stacked = F.array(*[F.struct(F.lit(c.kind).alias("check"), F.lit(c.target).alias("target"),
-                                 F.col(f"c{i}").alias("failures")) for i, c in enumerate(checks)])
-    return agg.select(F.explode(stacked).alias("_c")).select(
-        F.lit(obj).alias("object"), "_c.check", "_c.target", "_c.failures")
+    stacked = F.array(*[F.struct(F.lit(c.obj).alias("object"), F.lit(c.kind).alias("check"),
+                                 F.lit(c.target).alias("target"), F.col(f"c{i}").alias("failures"))
+                        for i, (c, _) in enumerate(checks)])
+    return agg.select(F.explode(stacked).alias("_c")).select("_c.object", "_c.check", "_c.target", "_c.failures")
 
 
-def quality_report(raw, marts: dict[str, DataFrame]) -> DataFrame:
+def quality_report(raw, marts: dict[str, DataFrame], concurrent_jobs: int = 8) -> DataFrame:
     """(object, check, target, failures) for every declared check, plus the two cross-table
     tests; 0 failures passes. ``raw`` maps raw table names to DataFrames; ``marts`` holds
-    dim_sessions, fastest_lap, telemetry_4 and telemetry_81 as built."""
+    dim_sessions, fastest_lap, telemetry_4 and telemetry_81 as built. With
+    ``concurrent_jobs`` = 0 the report stays one lazy plan."""
     objects: dict[str, DataFrame] = {RAW_FILES[t]: raw[t] for t in quality.RAW_NOT_NULL}
     for model, (table, project) in staging.STAGING_MODELS.items():
         objects[model] = project(raw[table])
     objects.update(marts)
 
-    parts = []
+    # Counting checks share one pass per scanned table: a raw table's not-null checks run
+    # on its staging model, which only renames and upper-cases its columns.
+    staged_of_raw = {RAW_FILES[table]: model for model, (table, _) in staging.STAGING_MODELS.items()}
+    passes: dict[str, list[tuple[Check, str]]] = {}
+    for c in DECLARED_CHECKS:
+        if c.kind not in ("not_null", "expression", "accepted_values"):
+            continue
+        if c.obj in staged_of_raw:
+            passes.setdefault(staged_of_raw[c.obj], []).append((c, STAGED_NAMES.get(c.target, c.target)))
+        else:
+            passes.setdefault(c.obj, []).append((c, c.target))
+    parts = [_count_checks(objects[source], checks) for source, checks in passes.items()]
+
     by_object: dict[str, list[Check]] = {}
     for c in DECLARED_CHECKS:
         by_object.setdefault(c.obj, []).append(c)
     for obj, checks in by_object.items():
         df = objects[obj]
-        counted = [c for c in checks if c.kind in ("not_null", "expression", "accepted_values")]
-        if counted:
-            parts.append(_count_checks(obj, df, counted))
         for c in checks:
             if c.kind in ("unique", "unique_combination"):
                 cols = c.target.split(",")
@@ -199,4 +217,12 @@ def quality_report(raw, marts: dict[str, DataFrame]) -> DataFrame:
         parts.append(df.agg(F.count("*").alias("failures")).select(
             F.lit("tests").alias("object"), F.lit("singular").alias("check"), F.lit(name).alias("target"),
             F.col("failures").cast("long")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    if not concurrent_jobs:
+        return reduce(lambda a, b: a.unionByName(b), parts)
+    # Each part is an independent aggregate returning a few count rows; running them as
+    # concurrent jobs keeps the cluster busy and keeps each plan small. Only the counts (one
+    # row per check) come back to the driver.
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        rows = [r for chunk in pool.map(lambda df: df.collect(), parts) for r in chunk]
+    spark = parts[0].sparkSession
+    return spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
