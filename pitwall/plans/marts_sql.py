@@ -84,3 +84,10 @@ FROM car_samples c JOIN (
   SELECT session_key, driver_number, max(time_loaded) AS newest FROM car_samples GROUP BY session_key, driver_number
 ) n ON c.session_key = n.session_key AND c.driver_number = n.driver_number AND c.time_loaded = n.newest
 """
+
+MODEL_BUILD = f"""
+SELECT 'dim_sessions' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM race_sessions
+UNION ALL SELECT 'fastest_lap', CAST(count(*) AS BIGINT) FROM ({FASTEST_LAP})
+UNION ALL SELECT 'telemetry_4', CAST(count(*) AS BIGINT) FROM ({telemetry_fact_sql([4])})
+UNION ALL SELECT 'telemetry_81', CAST(count(*) AS BIGINT) FROM ({telemetry_fact_sql([81])})
+"""

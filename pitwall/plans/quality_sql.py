@@ -96,3 +96,56 @@ WHERE NOT EXISTS (SELECT 1 FROM location_samples l
                   WHERE l.session_key = f.session_id AND l.driver_number = f.driver_number
                     AND l.date = f.time AND l.x = f.x AND l.y = f.y)
 """
+
+
+def _quality_report_sql() -> str:
+    """Every declared check as one DuckDB statement, written from the check catalogue."""
+    from pitwall.plans.marts_sql import FASTEST_LAP
+    from pitwall.plans.quality_report import DECLARED_CHECKS
+    from pitwall.plans.staging_sql import DIM_SESSIONS
+
+    sources = {
+        "stg_sessions": STG_SESSIONS, "stg_drivers": STG_DRIVERS, "stg_laps": STG_LAPS, "stg_stints": STG_STINTS,
+        "stg_session_result": STG_SESSION_RESULT, "stg_fp3_result": STG_FP3_RESULT,
+        "stg_car_telemetry": STG_CAR_TELEMETRY, "stg_car_location": STG_CAR_LOCATION,
+        "dim_sessions": DIM_SESSIONS, "fastest_lap": FASTEST_LAP,
+        "telemetry_4": telemetry_fact_sql([4]), "telemetry_81": telemetry_fact_sql([81]),
+    }
+
+    def src(obj: str) -> str:
+        return f"({sources[obj]})" if obj in sources else obj
+
+    def lit(v) -> str:
+        return f"'{v}'" if isinstance(v, str) else str(v)
+
+    parts = []
+    for c in DECLARED_CHECKS:
+        head = f"SELECT '{c.obj}' AS object, '{c.kind}' AS \"check\", '{c.target}' AS target, "
+        if c.kind == "not_null":
+            body = f"count(*) FILTER (WHERE {c.target} IS NULL) FROM {src(c.obj)}"
+        elif c.kind == "expression":
+            cond = f"NOT ({c.target})" + (f" AND ({c.where})" if c.where else "")
+            body = f"count(*) FILTER (WHERE {cond}) FROM {src(c.obj)}"
+        elif c.kind == "accepted_values":
+            values = ", ".join(lit(v) for v in c.values)
+            body = (f"count(DISTINCT {c.target}) FILTER (WHERE {c.target} IS NOT NULL AND {c.target} NOT IN "
+                    f"({values})) FROM {src(c.obj)}")
+        elif c.kind == "unique":
+            body = (f"count(*) FROM (SELECT {c.target} FROM {src(c.obj)} WHERE {c.target} IS NOT NULL "
+                    f"GROUP BY {c.target} HAVING count(*) > 1)")
+        elif c.kind == "unique_combination":
+            body = (f"count(*) FROM (SELECT {c.target} FROM {src(c.obj)} GROUP BY {c.target} "
+                    f"HAVING count(*) > 1)")
+        else:
+            parent, column = c.values
+            body = (f"count(*) FROM {src(c.obj)} ch WHERE ch.{c.target} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {src(parent)} pa WHERE pa.{column} = ch.{c.target})")
+        parts.append(head + f"CAST((SELECT {body}) AS BIGINT) AS failures")
+    parts.append("SELECT 'tests', 'singular', 'laps_have_driver_metadata', "
+                 f"CAST((SELECT count(*) FROM ({CHECK_LAPS_HAVE_DRIVERS})) AS BIGINT)")
+    parts.append("SELECT 'tests', 'singular', 'telemetry_locations_match_source', "
+                 f"CAST((SELECT count(*) FROM ({CHECK_LOCATIONS_MATCH})) AS BIGINT)")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUALITY_REPORT = _quality_report_sql()

@@ -55,6 +55,8 @@ CASES = {
     "check_expression": quality_sql.CHECK_EXPRESSION,
     "check_laps_have_drivers": quality_sql.CHECK_LAPS_HAVE_DRIVERS,
     "check_locations_match": quality_sql.CHECK_LOCATIONS_MATCH,
+    "quality_report": quality_sql.QUALITY_REPORT,
+    "model_build": marts_sql.MODEL_BUILD,
     "payload_to_rows": ingest_sql.PAYLOAD_TO_ROWS,
     "recent_sessions": ingest_sql.RECENT_SESSIONS,
     "valid_sessions": ingest_sql.VALID_SESSIONS,
