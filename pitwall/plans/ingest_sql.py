@@ -92,3 +92,126 @@ SELECT c.response_id, c.idx,
        CAST(json_extract(c.j, '$.brake') AS BIGINT) AS brake, CAST(json_extract(c.j, '$.drs') AS BIGINT) AS drs
 FROM checked c JOIN good g ON c.response_id = g.response_id
 """
+
+
+def _field_fits(field) -> str:
+    """DuckDB test that field ``field`` of JSON record ``j`` fits its declared type (or is
+    absent or null)."""
+    from pyspark.sql import types as T
+
+    t = f"json_type(j, '$.{field.name}')"
+    if isinstance(field.dataType, T.LongType):
+        return f"coalesce({t} IN ('NULL', 'UBIGINT', 'BIGINT'), true)"
+    if isinstance(field.dataType, T.DoubleType):
+        return f"coalesce({t} IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE'), true)"
+    if isinstance(field.dataType, T.BooleanType):
+        return f"coalesce({t} IN ('NULL', 'BOOLEAN'), true)"
+    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+        return (f"coalesce({t} = 'NULL' OR ({t} = 'VARCHAR' AND "
+                f"TRY_CAST(json_extract_string(j, '$.{field.name}') AS TIMESTAMPTZ) IS NOT NULL), true)")
+    return "true"
+
+
+def _body_accepted(endpoint: str) -> str:
+    """DuckDB test that ``body`` is a JSON array of records whose declared fields all fit."""
+    from pitwall.sources.schemas import ENDPOINT_SCHEMAS
+
+    checks = " AND ".join(["json_type(j) = 'OBJECT'", *[_field_fits(f) for f in ENDPOINT_SCHEMAS[endpoint].fields]])
+    # CASE, not AND: the record test must not be evaluated on a malformed body.
+    return (f"(CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN "
+            f"coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]), lambda j: {checks})),"
+            f" true) ELSE false END)")
+
+
+def _accepted_any() -> str:
+    from pitwall.sources.schemas import ENDPOINT_SCHEMAS
+
+    return "CASE endpoint " + " ".join(f"WHEN '{e}' THEN {_body_accepted(e)}" for e in ENDPOINT_SCHEMAS) + \
+        " ELSE false END"
+
+
+_LATEST = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY endpoint, session_key, driver_number
+                               ORDER BY requested_at DESC, response_id DESC) AS _r
+  FROM api_responses) WHERE _r = 1
+"""
+
+# Outcome classes of the pending units; the error text's wording is free, so only whether
+# it is set is stated (has_error).
+FETCH_OUTCOME_CLASSES = f"""
+WITH p AS ({PENDING_PARTITIONS}),
+served AS (SELECT *, {_accepted_any()} AS accepted FROM ({_LATEST})),
+disc AS (SELECT session_key, count(*) AS n FROM ({VALID_SESSIONS}) GROUP BY session_key),
+facts AS (
+  SELECT p.endpoint, p.session_key, p.driver_number,
+         CASE WHEN s.status_code IS NULL OR s.status_code <> 200 OR NOT s.accepted THEN 'failed'
+              WHEN json_array_length(s.body) = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+         s.body
+  FROM p LEFT JOIN served s
+    ON s.endpoint = p.endpoint AND s.session_key IS NOT DISTINCT FROM p.session_key
+   AND s.driver_number IS NOT DISTINCT FROM p.driver_number
+  WHERE p.endpoint <> 'sessions'
+)
+SELECT endpoint, session_key, driver_number, outcome,
+       CASE WHEN outcome = 'failed' THEN NULL ELSE CAST(json_array_length(body) AS BIGINT) END AS records,
+       outcome = 'failed' AS has_error
+FROM facts
+UNION ALL
+SELECT p.endpoint, p.session_key, p.driver_number, CASE WHEN d.n IS NULL THEN 'failed' ELSE 'ok' END,
+       CAST(d.n AS BIGINT), d.n IS NULL
+FROM p LEFT JOIN disc d ON d.session_key = p.session_key WHERE p.endpoint = 'sessions'
+"""
+
+WEEKLY_INGEST = f"""
+WITH o AS ({FETCH_OUTCOME_CLASSES})
+SELECT k.endpoint, k.session_key, k.driver_number, k.prefix, coalesce(o.outcome, 'skipped') AS outcome,
+       CASE WHEN o.outcome = 'ok' THEN o.records END AS record_count
+FROM ({PARTITION_KEYS}) k
+LEFT JOIN o ON o.endpoint = k.endpoint AND o.session_key = k.session_key
+           AND o.driver_number IS NOT DISTINCT FROM k.driver_number
+"""
+
+# Files per unit: each unit is written by one task, which starts a new file every 30,000 rows.
+PARTITIONED_WRITE = f"""
+SELECT prefix, record_count AS rows, CAST(ceil(record_count / 30000.0) AS BIGINT) AS files,
+       CAST(least(record_count, 30000) AS BIGINT) AS max_file_rows
+FROM ({WEEKLY_INGEST}) WHERE outcome = 'ok'
+"""
+
+COMPLETION_MANIFEST = f"""
+SELECT k.prefix, k.endpoint, k.year, k.ingestion_week, k.session_key, k.driver_number, 'complete' AS status,
+       CAST(ceil(w.record_count / 30000.0) AS BIGINT) AS part_count, w.record_count, {_RUN} AS completed_at
+FROM ({WEEKLY_INGEST}) w JOIN ({PARTITION_KEYS}) k ON k.prefix = w.prefix
+WHERE w.outcome = 'ok'
+"""
+
+LANDING_STREAM = f"""
+SELECT endpoint, session_key, driver_number, response_id, CAST(json_array_length(body) AS BIGINT) AS records
+FROM api_responses WHERE status_code = 200 AND {_accepted_any()}
+"""
+
+RAW_LOAD = f"""
+WITH w AS (SELECT * FROM ({WEEKLY_INGEST}) WHERE outcome = 'ok'),
+served AS ({_LATEST}),
+facts AS (
+  SELECT CASE endpoint WHEN 'laps' THEN 'laps' WHEN 'stints' THEN 'stint' WHEN 'session_result' THEN 'session_result'
+                       WHEN 'car_data' THEN 'car_telemetry' WHEN 'location' THEN 'car_location' END AS table_name,
+         session_key, driver_number, {_RUN} AS time_loaded, record_count AS rows
+  FROM w WHERE endpoint NOT IN ('sessions', 'drivers')
+),
+sess AS (
+  SELECT 'sessions' AS table_name, session_key, CAST(NULL AS BIGINT) AS driver_number, {_RUN} AS time_loaded,
+         record_count AS rows
+  FROM w WHERE endpoint = 'sessions'
+),
+drv AS (
+  SELECT 'drivers' AS table_name, w.session_key, CAST(json_extract(t.j, '$.driver_number') AS BIGINT) AS driver_number,
+         {_RUN} AS time_loaded, CAST(count(*) AS BIGINT) AS rows
+  FROM w JOIN served s ON s.endpoint = 'drivers' AND s.session_key = w.session_key AND s.driver_number IS NULL,
+       unnest(CAST(json_extract(s.body, '$[*]') AS JSON[])) AS t(j)
+  WHERE w.endpoint = 'drivers'
+  GROUP BY ALL
+)
+SELECT * FROM facts UNION ALL SELECT * FROM sess UNION ALL SELECT * FROM drv
+"""

@@ -64,6 +64,11 @@ CASES = {
     "fact_work_list": ingest_sql.FACT_WORK_LIST,
     "partition_keys": ingest_sql.PARTITION_KEYS,
     "pending_partitions": ingest_sql.PENDING_PARTITIONS,
+    "weekly_ingest": ingest_sql.WEEKLY_INGEST,
+    "partitioned_write": ingest_sql.PARTITIONED_WRITE,
+    "completion_manifest": ingest_sql.COMPLETION_MANIFEST,
+    "landing_stream": ingest_sql.LANDING_STREAM,
+    "raw_load": ingest_sql.RAW_LOAD,
 }
 
 
@@ -72,3 +77,14 @@ CASES = {
 def test_job_matches_reference_sql(spark, data_root, dataset, name):
     base = os.path.join(data_root, dataset)
     assert_matches_sql(getattr(jobs, name)(spark, base), base, CASES[name])
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_fetch_outcomes_match_reference_classes(spark, data_root, dataset):
+    from pyspark.sql import functions as F
+
+    base = os.path.join(data_root, dataset)
+    got = jobs.fetch_outcomes(spark, base).select(
+        "endpoint", "session_key", "driver_number", "outcome", "records",
+        F.col("error").isNotNull().alias("has_error"))
+    assert_matches_sql(got, base, ingest_sql.FETCH_OUTCOME_CLASSES)
