@@ -62,6 +62,18 @@ def fastest_lap_window(fastest: DataFrame, whole_seconds: bool = False) -> DataF
                     add_seconds("time_start", "lap_duration", whole_seconds).alias("time_end"))
 
 
+def lap_window_lookup(windows: DataFrame, session_id: int, driver_number: int):
+    """(time_start, time_end) of one driver's fastest lap, for an interactive point lookup.
+
+    Reads at most one row. Raises ``ValueError`` when the driver has no fastest lap in the
+    session (for instance when the best lap opens or closes its stint)."""
+    row = (windows.filter((F.col("session_id") == F.lit(session_id)) & (F.col("driver_number") == F.lit(driver_number)))
+           .select("time_start", "time_end").limit(1).collect())
+    if not row:
+        raise ValueError(f"no fastest lap for session {session_id}, driver {driver_number}")
+    return row[0]["time_start"], row[0]["time_end"]
+
+
 def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
                        window_cols: Sequence[str] = (), sparse_windows: bool = True) -> DataFrame:
     """Telemetry fact rows (moving car samples matched to positions at the same time and

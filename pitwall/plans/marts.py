@@ -70,14 +70,21 @@ def rank_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
                          "time_start", "rn")
 
 
-def lap_stint_join(laps: DataFrame, stints: DataFrame) -> DataFrame:
+def _in_stint(inclusive: bool):
+    lap, start, end = F.col("lap_number"), F.col("lap_start"), F.col("lap_end")
+    if inclusive:
+        return (start <= lap) & (lap <= end)
+    return (start < lap) & (lap < end)
+
+
+def lap_stint_join(laps: DataFrame, stints: DataFrame, inclusive: bool = False) -> DataFrame:
     """Each lap with every stint of the same session and driver whose lap range holds the lap
-    strictly inside (lap_start < lap < lap_end); tyre age on that lap."""
+    strictly inside (lap_start < lap < lap_end), or within it including its ends with
+    ``inclusive``; tyre age on that lap."""
     lap = laps.select(F.col("session_key").alias("session_id"), "driver_number", "lap_number", "lap_duration")
     st = stints.select(F.col("session_key").alias("session_id"), "driver_number", "stint_number", "lap_start",
                        "lap_end", "compound", "tyre_age_at_start")
-    joined = lap.join(st, LAP_KEY, "inner").filter(
-        (F.col("lap_start") < F.col("lap_number")) & (F.col("lap_number") < F.col("lap_end")))
+    joined = lap.join(st, LAP_KEY, "inner").filter(_in_stint(inclusive))
     return joined.select("session_id", "driver_number", "lap_number", "lap_duration", "stint_number", "compound",
                          tyre_age().alias("tyre_age"))
 
@@ -100,20 +107,20 @@ def best_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     return first_per_group(timed, LAP_KEY, order, payload).withColumn("rn", F.lit(1).cast("long"))
 
 
-def fastest_lap_from_best(best: DataFrame, stints: DataFrame) -> DataFrame:
+def fastest_lap_from_best(best: DataFrame, stints: DataFrame, inclusive: bool = False) -> DataFrame:
     """Attach the stint that holds the best lap strictly inside its lap range. A best lap that
-    opens or closes its stint drops the driver; several matching stints give several rows."""
+    opens or closes its stint drops the driver; several matching stints give several rows.
+    ``inclusive`` also matches the range ends (overlapping stints may then match twice)."""
     st = stints.select(F.col("session_key").alias("session_id"), "driver_number", "lap_start", "lap_end",
                        "compound", "tyre_age_at_start")
-    joined = best.join(st, LAP_KEY, "inner").filter(
-        (F.col("lap_start") < F.col("lap_number")) & (F.col("lap_number") < F.col("lap_end")))
+    joined = best.join(st, LAP_KEY, "inner").filter(_in_stint(inclusive))
     return joined.withColumn("tyre_age", tyre_age()).select(*FASTEST_LAP_COLUMNS)
 
 
-def fastest_lap(laps: DataFrame, sessions: DataFrame, stints: DataFrame) -> DataFrame:
+def fastest_lap(laps: DataFrame, sessions: DataFrame, stints: DataFrame, inclusive: bool = False) -> DataFrame:
     """Each driver's fastest lap of every practice or qualifying session, ranked before the
-    strict stint join, with compound and tyre age."""
-    return fastest_lap_from_best(best_laps(laps, sessions), stints)
+    stint join (strict lap range unless ``inclusive``), with compound and tyre age."""
+    return fastest_lap_from_best(best_laps(laps, sessions), stints, inclusive)
 
 
 def moving_samples(car: DataFrame, drivers: Sequence[int] | None = None) -> DataFrame:

@@ -31,6 +31,17 @@ def test_lap_window_keeps_fractional_seconds(spark):
     assert rounded.count() == 3
 
 
+def test_point_lookup_of_a_lap_window(spark):
+    import pytest
+
+    t = Tables(spark, sessions=[session(1)], laps=[lap(1, 4, 3, 75.6), lap(1, 81, 5, 70.0)],
+               stint=[stint(1, 4, 1, 1, 9), stint(1, 81, 1, 1, 5)])
+    windows = laps.fastest_lap_window(marts.fastest_lap(t["laps"], t["sessions"], t["stint"]))
+    assert laps.lap_window_lookup(windows, 1, 4) == (at(0), at(75.6))
+    with pytest.raises(ValueError):
+        laps.lap_window_lookup(windows, 1, 81)
+
+
 def test_shared_boundary_sample_belongs_to_both_laps(spark):
     t = Tables(spark, laps=[lap(1, 4, 1, 10.0, start=0), lap(1, 4, 2, 10.0, start=10)],
                car_telemetry=[car(1, 4, at(10))], car_location=[loc(1, 4, at(10), 1, 1)])

@@ -27,6 +27,8 @@ def test_best_lap_on_a_stint_edge_drops_the_driver(spark):
     t = Tables(spark, sessions=[session(1)], laps=[lap(1, 4, 5, 70.0), lap(1, 4, 7, 71.0)],
                stint=[stint(1, 4, 1, 1, 5), stint(1, 4, 2, 6, 10)])
     assert marts.fastest_lap(t["laps"], t["sessions"], t["stint"]).count() == 0
+    inclusive = marts.fastest_lap(t["laps"], t["sessions"], t["stint"], inclusive=True).collect()
+    assert [(r.lap_number, r.tyre_age) for r in inclusive] == [(5, 4)]
     # The strict join still attaches lap 7, which lies inside the second stint.
     joined = marts.lap_stint_join(t["laps"], t["stint"]).collect()
     assert [(r.lap_number, r.stint_number, r.tyre_age) for r in joined] == [(7, 2, 1)]
