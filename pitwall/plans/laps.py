@@ -138,19 +138,28 @@ def lap_progress(trace: DataFrame) -> DataFrame:
     Samples are ordered by time, then x, y and the channels (NULL last). A step is the planar
     distance to the previous sample, 0 for the first sample and where a coordinate of either
     sample is NULL. Progress is cumulative over total distance, NULL for a zero-length trace.
-    All four windows share one partitioning and ordering, so the plan sorts once."""
-    order = [F.asc_nulls_last(c) for c in ["time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]]
-    w = Window.partitionBy(*LAP_KEY).orderBy(*order)
+
+    Exact copies of a sample (reloads) are collapsed into one row with a multiplicity before
+    the per-trace window, combined map-side, so however many copies a trace holds the
+    ordered pass sees each distinct sample once. Copies take consecutive indices afterwards:
+    the first keeps the step from the previous sample, the others have step 0 and the same
+    cumulative distance, exactly as if they had been ordered one after the other."""
+    cols = ["time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
+    distinct = trace.groupBy(*LAP_KEY, *cols).agg(F.count("*").alias("_copies"))
+    w = Window.partitionBy(*LAP_KEY).orderBy(*[F.asc_nulls_last(c) for c in cols])
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*LAP_KEY)
-    out = (trace
-           .withColumn("sample_idx", (F.row_number().over(w) - 1).cast("long"))
-           .withColumn("seg_dist", segment_distance(F.col("x") - F.lag("x").over(w),
-                                                    F.col("y") - F.lag("y").over(w)))
-           .withColumn("cum_dist", F.sum("seg_dist").over(running)))
-    out = out.withColumn("progress", F.try_divide(F.col("cum_dist"), F.max("cum_dist").over(whole)))
-    return out.select("session_id", "driver_number", "sample_idx", "time", "x", "y", "speed", "rpm", "gear",
-                      "throttle", "brake", "seg_dist", "cum_dist", "progress")
+    d = (distinct
+         .withColumn("_first_idx", F.coalesce(F.sum("_copies").over(before), F.lit(0)).cast("long"))
+         .withColumn("_step", segment_distance(F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)))
+         .withColumn("cum_dist", F.sum("_step").over(running)))
+    d = d.withColumn("progress", F.try_divide(F.col("cum_dist"), F.max("cum_dist").over(whole)))
+    out = d.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    return out.select(
+        "session_id", "driver_number", (F.col("_first_idx") + F.col("_copy")).alias("sample_idx"), "time", "x", "y",
+        "speed", "rpm", "gear", "throttle", "brake",
+        F.when(F.col("_copy") == 0, F.col("_step")).otherwise(F.lit(0.0)).alias("seg_dist"), "cum_dist", "progress")
 
 
 def sector_boundaries(progress: DataFrame, fastest: DataFrame) -> DataFrame:
@@ -237,12 +246,20 @@ def row_at_progress(progress: DataFrame, probes: Sequence[float] = PROGRESS_PROB
 def track_position(progress: DataFrame, ref_driver: int = 81) -> DataFrame:
     """For every trace sample, the sample of the reference driver's trace in the same session
     at the nearest share of the lap (lowest index on a tie), with its position."""
+    # The sweep orders distinct progress values only: among reference samples of equal
+    # progress only the lowest index can win, and probes of equal progress share an answer.
+    # Both reductions are aggregates combined map-side, so repeated values never pile up in
+    # the per-session pass.
     probes = progress.filter(F.col("progress").isNotNull()).select("session_id", "driver_number", "sample_idx",
                                                                    "progress")
-    refs = progress.filter(F.col("driver_number") == F.lit(ref_driver)).select(
-        "session_id", "progress", F.col("sample_idx").alias("ref_sample_idx"), F.col("x").alias("ref_x"),
-        F.col("y").alias("ref_y"))
-    out = nearest_by_sweep(probes, refs, ["session_id"], "progress", "ref_sample_idx", ["ref_x", "ref_y"])
+    values = probes.select("session_id", "progress").distinct()
+    refs = (progress.filter((F.col("driver_number") == F.lit(ref_driver)) & F.col("progress").isNotNull())
+            .groupBy("session_id", "progress")
+            .agg(F.min_by(F.struct(F.col("sample_idx").alias("ref_sample_idx"), F.col("x").alias("ref_x"),
+                                   F.col("y").alias("ref_y")), F.col("sample_idx")).alias("_r"))
+            .select("session_id", "progress", "_r.ref_sample_idx", "_r.ref_x", "_r.ref_y"))
+    nearest = nearest_by_sweep(values, refs, ["session_id"], "progress", "ref_sample_idx", ["ref_x", "ref_y"])
+    out = probes.join(nearest, ["session_id", "progress"], "inner")
     return out.select("session_id", "driver_number", "sample_idx", "ref_sample_idx", "ref_x", "ref_y")
 
 

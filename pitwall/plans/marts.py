@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import tyre_age, upper_text
-from pitwall.operators.ranking import first_per_group, nulls_last_key, rank_within
+from pitwall.operators.ranking import first_per_group, nulls_last_key
 from pitwall.operators.sizing import broadcast_if_small
 from pitwall.plans.staging import stg_sessions
 
@@ -60,14 +60,22 @@ def _lap_order():
 
 def rank_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every timed lap with ``rn``: its 1-based position within (session, driver) by duration
-    ascending, NULL last, then lap number."""
+    ascending, NULL last, then lap number.
+
+    Exact copies of a lap (reloads, a session loaded twice) are collapsed with a count before
+    the per-driver window, combined map-side, and take consecutive ranks afterwards; the
+    ordered pass sees each distinct lap once however many copies there are."""
+    timed = laps_with_session(laps, sessions)
+    distinct = timed.groupBy(*timed.columns).agg(F.count("*").alias("_copies"))
     # Columns after the lap number only order copies of the same lap.
     order = [F.asc_nulls_last("lap_duration"), F.asc("lap_number"),
              *[F.asc_nulls_first(c) for c in ("session_type", "time_start", "duration_sector_1",
                                               "duration_sector_2", "duration_sector_3")]]
-    ranked = rank_within(laps_with_session(laps, sessions), LAP_KEY, order)
+    w = Window.partitionBy(*LAP_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    first = distinct.withColumn("_first", F.coalesce(F.sum("_copies").over(w), F.lit(0)).cast("long") + 1)
+    ranked = first.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
     return ranked.select("session_id", "session_type", "driver_number", "lap_number", "lap_duration",
-                         "time_start", "rn")
+                         "time_start", (F.col("_first") + F.col("_copy")).alias("rn"))
 
 
 def _in_stint(inclusive: bool):

@@ -66,6 +66,15 @@ def test_distance_and_progress(spark):
     assert [r.sample_idx for r in p] == [0, 1, 2, 3]
 
 
+def test_exact_copies_take_consecutive_indices(spark):
+    rows = [(1, 4, at(t), float(x), float(y), 100, 10000, 5, 50, 0) for t, x, y in
+            [(0, 0, 0), (1, 3, 4), (1, 3, 4), (1, 3, 4), (2, 6, 8)]]
+    p = laps.lap_progress(spark.createDataFrame(rows, TRACE_SCHEMA)).orderBy("sample_idx").collect()
+    assert [r.sample_idx for r in p] == [0, 1, 2, 3, 4]
+    assert [r.seg_dist for r in p] == [0.0, 5.0, 0.0, 0.0, 5.0]
+    assert [r.progress for r in p] == [0.0, 0.5, 0.5, 0.5, 1.0]
+
+
 def test_missing_coordinate_zeroes_two_steps(spark):
     p = laps.lap_progress(trace(spark, [(0, 0), (None, 4), (6, 8), (9, 12)])).orderBy("sample_idx").collect()
     assert [r.seg_dist for r in p] == [0.0, 0.0, 0.0, 5.0]

@@ -23,6 +23,13 @@ def test_all_null_durations_still_rank_first(spark):
     assert [(r.lap_number, r.rn) for r in ranked] == [(2, 1), (3, 2)]
 
 
+def test_copies_of_a_lap_take_consecutive_ranks(spark):
+    t = Tables(spark, sessions=[session(1)],
+               laps=[lap(1, 4, 2, 80.0), lap(1, 4, 2, 80.0), lap(1, 4, 2, 80.0), lap(1, 4, 3, 79.0)])
+    ranked = sorted((r.rn, r.lap_number) for r in marts.rank_laps(t["laps"], t["sessions"]).collect())
+    assert ranked == [(1, 3), (2, 2), (3, 2), (4, 2)]
+
+
 def test_best_lap_on_a_stint_edge_drops_the_driver(spark):
     t = Tables(spark, sessions=[session(1)], laps=[lap(1, 4, 5, 70.0), lap(1, 4, 7, 71.0)],
                stint=[stint(1, 4, 1, 1, 5), stint(1, 4, 2, 6, 10)])
