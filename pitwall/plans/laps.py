@@ -178,7 +178,9 @@ def sector_boundaries(progress: DataFrame, fastest: DataFrame) -> DataFrame:
             F.struct(F.lit(2).alias("boundary"),
                      add_seconds("_start", F.col("duration_sector_1") + F.col("duration_sector_2")).alias("target")),
         )).alias("_p")).select(*LAP_KEY, "_p.boundary", "_p.target").filter(F.col("target").isNotNull())
-    samples = progress.select(*LAP_KEY, "sample_idx", "time")
+    # Among samples sharing a time only the highest index can win a boundary, so each trace
+    # offers one candidate per distinct time (an aggregate combined map-side).
+    samples = progress.groupBy(*LAP_KEY, "time").agg(F.max("sample_idx").alias("sample_idx"))
     nearest = nearest_by_join(
         targets, samples, LAP_KEY, ["boundary"],
         F.abs(F.timestamp_diff("MICROSECOND", F.col("target"), F.col("time"))),
@@ -238,7 +240,11 @@ def row_at_progress(progress: DataFrame, probes: Sequence[float] = PROGRESS_PROB
     the lowest index on a tie. Samples with NULL progress never match."""
     p = progress.select(*LAP_KEY).distinct().withColumn(
         "probe", F.explode(F.array(*[F.lit(float(v)) for v in probes])))
-    rows = progress.select(*LAP_KEY, "sample_idx", "progress", "x", "y")
+    # Among samples of equal progress only the lowest index can win, so each trace offers one
+    # candidate per distinct progress value (an aggregate combined map-side).
+    rows = (progress.filter(F.col("progress").isNotNull()).groupBy(*LAP_KEY, "progress")
+            .agg(F.min_by(F.struct("sample_idx", "x", "y"), F.col("sample_idx")).alias("_s"))
+            .select(*LAP_KEY, "_s.sample_idx", "progress", "_s.x", "_s.y"))
     return nearest_by_join(p, rows, LAP_KEY, ["probe"], F.abs(F.col("progress") - F.col("probe")),
                            [F.col("sample_idx")], ["sample_idx", "progress", "x", "y"])
 
