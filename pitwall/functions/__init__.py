@@ -2,7 +2,9 @@
 
 from pitwall.functions.scalar import (
     add_seconds,
+    epoch_micros,
     format_millis,
+    from_epoch_micros,
     iso_week_label,
     segment_distance,
     surrogate_key,
@@ -11,11 +13,14 @@ from pitwall.functions.scalar import (
     truncate_millis,
     tyre_age,
     upper_text,
+    utc_wall_clock,
 )
 
 __all__ = [
     "add_seconds",
+    "epoch_micros",
     "format_millis",
+    "from_epoch_micros",
     "iso_week_label",
     "segment_distance",
     "surrogate_key",
@@ -24,4 +29,5 @@ __all__ = [
     "truncate_millis",
     "tyre_age",
     "upper_text",
+    "utc_wall_clock",
 ]

@@ -63,17 +63,41 @@ def add_seconds(ts, seconds, whole_seconds: bool = False) -> Column:
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
+
+
+def from_epoch_micros(micros) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00, exactly."""
+    secs = _col(micros).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+
+
+def utc_wall_clock(instant) -> Column:
+    """A zoned timestamp (an instant) as the zone-less UTC wall-clock time, whatever the
+    session time zone."""
+    return from_epoch_micros(F.unix_micros(_col(instant)))
+
+
 def to_naive_utc(text) -> Column:
-    """ISO-8601 text, with or without an offset, as a zone-less UTC timestamp.
+    """ISO-8601 text with an offset as a zone-less UTC timestamp.
 
-    Parsing goes through a zoned timestamp so the offset is honoured (a direct cast to
-    ``timestamp_ntz`` would ignore it). The session time zone must be UTC."""
-    return F.to_timestamp(_col(text)).cast("timestamp_ntz")
+    Parsing goes through an instant so the offset is honoured (a direct cast to
+    ``timestamp_ntz`` would ignore it); text without an offset is read in the session time
+    zone."""
+    return utc_wall_clock(F.to_timestamp(_col(text)))
 
 
 def truncate_millis(ts) -> Column:
     """Drop the sub-millisecond part of a zone-less timestamp."""
-    return F.date_trunc("millisecond", _col(ts)).cast("timestamp_ntz")
+    c = _col(ts)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                  (F.pmod(epoch_micros(c), F.lit(1000)) / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def format_millis(ts) -> Column:

@@ -15,13 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions import epoch_micros
+
 DEFAULT_BUCKET_SECONDS = 60
 
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding a zone-less timestamp."""
-    micros = F.unix_micros(ts.cast("timestamp"))
-    return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    return F.floor(epoch_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
 def window_buckets(windows: DataFrame, start_col: str, end_col: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import (
     add_seconds,
+    epoch_micros,
     format_millis,
     segment_distance,
     time_of_day_millis,
@@ -185,7 +186,7 @@ def sector_boundaries(progress: DataFrame, fastest: DataFrame) -> DataFrame:
         targets, samples, LAP_KEY, ["boundary"],
         F.abs(F.timestamp_diff("MICROSECOND", F.col("target"), F.col("time"))),
         # The later sample wins a tie: order by negated time and index.
-        [-F.unix_micros(F.col("time").cast("timestamp")), -F.col("sample_idx")], ["sample_idx"])
+        [-epoch_micros("time"), -F.col("sample_idx")], ["sample_idx"])
     pivot = nearest.groupBy(*LAP_KEY).agg(
         F.max(F.when(F.col("boundary") == 1, F.col("sample_idx"))).alias("i1"),
         F.max(F.when(F.col("boundary") == 2, F.col("sample_idx"))).alias("i2"))
