@@ -114,8 +114,10 @@ def telemetry_location_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions of the telemetry facts of drivers 4 and 81 stacked. Both facts come from one
+    join over the two drivers, which yields the same rows as joining per driver."""
     raw = _raw(spark, base_dir)
-    return marts.union_telemetry([marts.telemetry_fact(raw.car, raw.location, [d]) for d in (4, 81)])
+    return marts.union_telemetry([marts.telemetry_fact(raw.car, raw.location, [4, 81])])
 
 
 def latest_load_samples(spark: SparkSession, base_dir: str) -> DataFrame:

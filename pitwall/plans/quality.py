@@ -71,15 +71,20 @@ def check_unique(raw) -> DataFrame:
     ])
 
 
-def telemetry_marts(raw) -> dict[str, DataFrame]:
-    return {"telemetry_4": telemetry_fact(raw["car_telemetry"], raw["car_location"], [4]),
-            "telemetry_81": telemetry_fact(raw["car_telemetry"], raw["car_location"], [81])}
+def _checked_facts(raw) -> DataFrame:
+    """The telemetry facts of drivers 4 and 81 as one join: the driver filter sits on the car
+    row and the driver is part of the join key, so this equals the union of the two
+    per-driver facts while scanning each feed once."""
+    return telemetry_fact(raw["car_telemetry"], raw["car_location"], [4, 81])
 
 
 def check_unique_combination(raw) -> DataFrame:
-    """(session, driver, time) keys found more than once in the telemetry facts of 4 and 81."""
-    return _union([q.repeated_keys(df, TELEMETRY_KEY).select(F.lit(name).alias("table_name"), *TELEMETRY_KEY, "n")
-                   for name, df in telemetry_marts(raw).items()])
+    """(session, driver, time) keys found more than once in the telemetry facts of 4 and 81.
+
+    The key holds the driver, so grouping both facts at once finds the same repeats."""
+    repeated = q.repeated_keys(_checked_facts(raw), TELEMETRY_KEY)
+    return repeated.select(F.concat(F.lit("telemetry_"), F.col("driver_number").cast("string")).alias("table_name"),
+                           *TELEMETRY_KEY, "n")
 
 
 def check_accepted_values(raw) -> DataFrame:
@@ -116,6 +121,6 @@ def check_laps_have_drivers(raw) -> DataFrame:
 def check_locations_match(raw) -> DataFrame:
     """Telemetry fact rows of drivers 4 and 81 whose position has no identical source row in
     the same session; a NULL coordinate is always a violation."""
-    facts = union_telemetry(list(telemetry_marts(raw).values()))
+    facts = union_telemetry([_checked_facts(raw)])
     return q.missing_matches(facts, raw["car_location"], [
         ("session_id", "session_key"), ("driver_number", "driver_number"), ("time", "date"), ("x", "x"), ("y", "y")])
