@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.functions import epoch_micros
 from pitwall.plans.marts import TELEMETRY_COLUMNS, moving_samples
 
 
@@ -23,10 +24,15 @@ def telemetry_join_stream(car_stream: DataFrame, location_stream: DataFrame,
                           watermark: str | None = None) -> DataFrame:
     cars = moving_samples(car_stream)
     loc = location_stream.select("driver_number", F.col("date").alias("time"), "x", "y")
-    if watermark:
-        cars = cars.withWatermark("time", watermark)
-        loc = loc.withWatermark("time", watermark)
-    return cars.join(loc, ["driver_number", "time"], "inner").select(*TELEMETRY_COLUMNS)
+    if not watermark:
+        return cars.join(loc, ["driver_number", "time"], "inner").select(*TELEMETRY_COLUMNS)
+    # Watermarks need an instant; the sample time (zone-less UTC) maps to one exactly, and
+    # joining on that instant is joining on the time, with state evicted behind the watermark.
+    def instant(df):
+        return df.withColumn("_event", F.timestamp_micros(epoch_micros("time"))).withWatermark("_event", watermark)
+
+    joined = instant(cars).join(instant(loc).drop("time"), ["driver_number", "_event"], "inner")
+    return joined.select(*TELEMETRY_COLUMNS)
 
 
 def start_telemetry_stream(car_stream: DataFrame, location_stream: DataFrame, output_path: str, checkpoint: str,

@@ -102,3 +102,21 @@ def test_landing_stream_counts_each_accepted_response_once(spark, sf0001):
     assert quarantined == len(src) - len(expected)
     car_rows = spark.read.parquet(os.path.join(root, "records", "endpoint=car_data")).count()
     assert car_rows == sum(n for rid, n in expected.items() if endpoint_of[rid] == "car_data")
+
+
+def test_telemetry_stream_with_a_watermark_matches_in_order_arrivals(spark, sf0001):
+    # With a bounded lateness declared, join state is evicted behind the watermark; samples
+    # arriving in time order still all match.
+    run = tempfile.mkdtemp(prefix="stream-telemetry-wm-")
+    inbox = os.path.join(run, "inbox")
+    os.makedirs(inbox)
+    raw = RawTables(spark, sf0001)
+    out, cp = os.path.join(run, "out"), os.path.join(run, "cp")
+    for table in ("car_samples", "location_samples"):
+        copy_rows(sf0001, table, inbox, f"{table}-1.parquet", "true")
+    q = telemetry.start_telemetry_stream(sources.stream_raw(spark, inbox, "car_telemetry"),
+                                         sources.stream_raw(spark, inbox, "car_location"), out, cp,
+                                         watermark="3650 days")
+    q.awaitTermination()
+    got = spark.read.parquet(out).select(*marts.TELEMETRY_COLUMNS)
+    assert rows(got) == rows(marts.telemetry_fact(raw.car, raw.location))
