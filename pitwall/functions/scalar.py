@@ -22,7 +22,7 @@ def upper_text(c) -> Column:
     return F.upper(_col(c))
 
 
-def surrogate_key(*cols: tuple[str | Column, T.DataType] | str | Column, types: dict | None = None) -> Column:
+def surrogate_key(*cols: tuple[str | Column, T.DataType] | str | Column) -> Column:
     """MD5 hex of the values as text joined by ``-``, NULL replaced by a fixed sentinel.
 
     Pass ``(column, type)`` pairs, or plain columns when none is a timestamp. Timestamps are
