@@ -35,13 +35,16 @@ def window_buckets(windows: DataFrame, start_col: str, end_col: str,
 
 
 def interval_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time_col: str,
-                  start_col: str, end_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  start_col: str, end_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  bucketed: bool = False) -> DataFrame:
     """Pairs of (window, event) with equal ``keys`` and ``start <= time <= end``.
 
     Both ends are inclusive; windows with a NULL bound match nothing. The output has the
-    window's columns followed by the event's, with ``keys`` once."""
-    w = window_buckets(windows.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull()),
-                       start_col, end_col, bucket_seconds)
+    window's columns followed by the event's, with ``keys`` once. Pass ``bucketed`` when the
+    windows already come from ``window_buckets`` with the same bucket width (e.g. to size
+    them once for a broadcast)."""
+    w = windows if bucketed else window_buckets(
+        windows.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull()), start_col, end_col, bucket_seconds)
     e = events.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
     joined = w.join(e, [*keys, "_bucket"], "inner")
     return joined.filter(F.col(time_col).between(F.col(start_col), F.col(end_col))).drop("_bucket")

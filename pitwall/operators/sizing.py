@@ -18,8 +18,14 @@ from pitwall.session import checkpoint_root
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` checkpointed; hinted for broadcast when it has at most ``max_rows`` rows."""
+def checkpoint_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` checkpointed to the shared checkpoint folder, with its row count."""
     checkpoint_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved
+    return saved, saved.count()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` checkpointed; hinted for broadcast when it has at most ``max_rows`` rows."""
+    saved, rows = checkpoint_and_count(df)
+    return F.broadcast(saved) if rows <= max_rows else saved

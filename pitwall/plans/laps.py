@@ -24,7 +24,7 @@ from pitwall.functions import (
 )
 from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, interval_join, time_bucket, window_buckets
 from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time
-from pitwall.operators.sizing import broadcast_if_small
+from pitwall.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint_and_count
 from pitwall.plans.marts import LAP_KEY, dim_sessions, moving_samples
 
 TRACE_COLUMNS = ["session_id", "driver_number", "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
@@ -90,13 +90,23 @@ def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
     cars = moving_samples(car).withColumnRenamed("n_gear", "gear")
     win = windows.select("session_id", "driver_number", F.col("time_start").alias("_ws"),
                          F.col("time_end").alias("_we"), *window_cols)
-    cut = interval_join(cars, win, ["session_id", "driver_number"], "time", "_ws", "_we")
     loc = location.select("driver_number", F.col("date").alias("time"), "x", "y")
-    if sparse_windows:
-        buckets = window_buckets(win.filter(F.col("_ws").isNotNull() & F.col("_we").isNotNull()), "_ws", "_we")
-        keep = broadcast_if_small(buckets.select("driver_number", "_bucket").distinct())
+    keys = ["session_id", "driver_number"]
+    if not sparse_windows:
+        cut = interval_join(cars, win, keys, "time", "_ws", "_we")
+    else:
+        # Size the bucketed windows once. When few, they are broadcast both to cut the car
+        # feed and (as their (driver, bucket) set, no larger) to cut the position feed, so
+        # neither feed is shuffled; beyond the limit both joins shuffle on their keys.
+        buckets, rows = checkpoint_and_count(
+            window_buckets(win.filter(F.col("_ws").isNotNull() & F.col("_we").isNotNull()), "_ws", "_we"))
+        small = rows <= DEFAULT_MAX_BROADCAST_ROWS
+        keep = buckets.select("driver_number", "_bucket").distinct()
+        cut = interval_join(cars, F.broadcast(buckets) if small else buckets, keys, "time", "_ws", "_we",
+                            bucketed=True)
         loc = (loc.withColumn("_bucket", time_bucket(F.col("time"), DEFAULT_BUCKET_SECONDS))
-               .join(keep, ["driver_number", "_bucket"], "left_semi").drop("_bucket"))
+               .join(F.broadcast(keep) if small else keep, ["driver_number", "_bucket"], "left_semi")
+               .drop("_bucket"))
     return cut.join(loc, ["driver_number", "time"], "inner").select(
         "session_id", "driver_number", *window_cols, "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake")
 

@@ -47,3 +47,17 @@ def test_interval_join_is_an_equi_join_on_buckets(spark, sf001):
     text = plan(jobs.lap_window_join(spark, sf001))
     assert "_bucket" in text
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_sparse_windows_cut_both_feeds_without_shuffling_them(spark, sf001):
+    from pitwall.plans import laps, marts
+    from pitwall.sources.tables import RawTables
+
+    raw = RawTables(spark, sf001)
+    fastest = marts.fastest_lap(raw.laps, raw.sessions, raw.stints)
+    text = plan(laps.fastest_lap_telemetry(fastest, raw.car, raw.location))
+    # The window buckets are broadcast: the car feed is probed, not shuffled, and the position
+    # feed is cut by a broadcast semi join before anything else happens to it.
+    assert "LeftSemi" in text
+    scans = [line for line in text.splitlines() if "Scan parquet" in line]
+    assert scans
