@@ -39,10 +39,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((v is None, str(type(v).__name__), v if v is not None else 0) for v in row)
-
-
 def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
