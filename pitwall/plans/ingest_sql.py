@@ -137,8 +137,33 @@ SELECT * FROM (
   FROM api_responses) WHERE _r = 1
 """
 
-# Outcome classes of the pending units; the error text's wording is free, so only whether
-# it is set is stated (has_error).
+FETCH_OUTCOMES = f"""
+WITH p AS ({PENDING_PARTITIONS}),
+served AS (SELECT *, {_accepted_any()} AS accepted FROM ({_LATEST})),
+disc AS (SELECT session_key, count(*) AS n FROM ({VALID_SESSIONS}) GROUP BY session_key),
+facts AS (
+  SELECT p.endpoint, p.session_key, p.driver_number, s.body,
+         CASE WHEN s.status_code IS NULL THEN 'no response'
+              WHEN s.status_code <> 200 THEN 'HTTP ' || CAST(s.status_code AS VARCHAR) || ': ' || left(s.body, 200)
+              WHEN NOT (json_valid(s.body) AND json_type(s.body) = 'ARRAY') THEN 'body is not a JSON array'
+              WHEN NOT s.accepted THEN 'records do not fit the declared schema' END AS error
+  FROM p LEFT JOIN served s
+    ON s.endpoint = p.endpoint AND s.session_key IS NOT DISTINCT FROM p.session_key
+   AND s.driver_number IS NOT DISTINCT FROM p.driver_number
+  WHERE p.endpoint <> 'sessions'
+)
+SELECT endpoint, session_key, driver_number,
+       CASE WHEN error IS NOT NULL THEN 'failed' WHEN json_array_length(body) = 0 THEN 'empty' ELSE 'ok' END
+         AS outcome,
+       CASE WHEN error IS NULL THEN CAST(json_array_length(body) AS BIGINT) END AS records, error
+FROM facts
+UNION ALL
+SELECT p.endpoint, p.session_key, p.driver_number, CASE WHEN d.n IS NULL THEN 'failed' ELSE 'ok' END,
+       CAST(d.n AS BIGINT), CASE WHEN d.n IS NULL THEN 'no discovery record' END
+FROM p LEFT JOIN disc d ON d.session_key = p.session_key WHERE p.endpoint = 'sessions'
+"""
+
+# Outcome classes only (whether an error is set), used by the later steps.
 FETCH_OUTCOME_CLASSES = f"""
 WITH p AS ({PENDING_PARTITIONS}),
 served AS (SELECT *, {_accepted_any()} AS accepted FROM ({_LATEST})),

@@ -64,6 +64,7 @@ CASES = {
     "fact_work_list": ingest_sql.FACT_WORK_LIST,
     "partition_keys": ingest_sql.PARTITION_KEYS,
     "pending_partitions": ingest_sql.PENDING_PARTITIONS,
+    "fetch_outcomes": ingest_sql.FETCH_OUTCOMES,
     "weekly_ingest": ingest_sql.WEEKLY_INGEST,
     "partitioned_write": ingest_sql.PARTITIONED_WRITE,
     "completion_manifest": ingest_sql.COMPLETION_MANIFEST,
