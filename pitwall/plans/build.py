@@ -7,6 +7,7 @@ read back, which also cuts the lineage for anything built on top of them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,11 @@ def build_marts(raw, out_dir: str, telemetry_marts: dict | None = None) -> dict[
     }
     for name, drivers in (telemetry_marts or TELEMETRY_MARTS).items():
         marts[name] = telemetry_fact(raw["car_telemetry"], raw["car_location"], drivers)
-    return {name: write_table(df, os.path.join(out_dir, name)) for name, df in marts.items()}
+    # The marts are independent: their writes are submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        written = pool.map(lambda item: (item[0], write_table(item[1], os.path.join(out_dir, item[0]))),
+                           marts.items())
+        return dict(written)
 
 
 def model_build(spark: SparkSession, raw, out_dir: str) -> DataFrame:
