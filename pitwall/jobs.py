@@ -322,10 +322,10 @@ def _ingest_run(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFra
     run = work_dir(spark, label)
     manifest_path = ingest.seed_manifest(_given_manifest(spark, base_dir), os.path.join(run, "manifest"))
     landing = os.path.join(run, "landing")
+    # The landing happens inside the call; the report reads only the responses and the run's
+    # scratch table, so it stays valid after the manifest has been appended to.
     report = ingest.weekly_ingest(_responses(spark, base_dir), manifest_path, landing, os.path.join(run, "scratch"))
-    report_path = os.path.join(run, "report")
-    report.write.parquet(report_path)
-    return spark.read.parquet(report_path), manifest_path, landing
+    return report, manifest_path, landing
 
 
 def weekly_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
