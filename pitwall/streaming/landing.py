@@ -32,7 +32,7 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Validate, parse and append one micro-batch of responses."""
     batch = batch.persist()
     try:
-        verdicts = []
+        checked_parts = []
         for endpoint, schema in ENDPOINT_SCHEMAS.items():
             records, accepted, reason = parsed_body(F.col("body"), schema)
             part = batch.filter(F.col("endpoint") == endpoint)
@@ -40,13 +40,13 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             checked = part.select(*KEYS, "status_code", records.alias("_records"),
                                   F.when(~status_ok, F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
                                   .when(~accepted, reason).alias("error"))
-            verdicts.append(checked.select(*KEYS, "status_code", "error",
+            checked_parts.append(checked.select(*KEYS, "status_code", "error",
                                            F.size("_records").cast("long").alias("records")))
             good = checked.filter(F.col("error").isNull())
             rows = good.select(*KEYS, F.explode("_records").alias("_r")).select(
                 *[F.col(k).alias(f"_{k}") for k in KEYS], *naive_timestamps(F.col("_r"), schema))
             _overwrite_batch(rows, os.path.join(root, "records", f"endpoint={endpoint}"), batch_id)
-        checked = reduce(lambda a, b: a.unionByName(b), verdicts)
+        checked = reduce(lambda a, b: a.unionByName(b), checked_parts)
         known = list(ENDPOINT_SCHEMAS)
         unknown = batch.filter(~F.col("endpoint").isin(known) | F.col("endpoint").isNull()).select(
             *KEYS, "status_code", F.lit("unknown endpoint").alias("error"))
