@@ -49,12 +49,12 @@ class PieceEncoder:
         if self.special and self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = PIECES.findall(text)
-        if new := list(set(pieces) - self.known.keys()):
-            if len(self.known) > MOST_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
+        new = set(pieces) - self.known.keys()
+        if len(self.known) > MOST_PIECES:
+            self.known.clear()
+            new = set(pieces)
+        for piece in new:
+            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, pieces))
 
 
