@@ -31,31 +31,31 @@ MOST_PIECES = 1_000_000
 NO_ID = -2**63
 
 
-class PieceEncoder:
-    """A byte-level BPE tokenizer that encodes each distinct piece of text once.
+class PieceEncoder(dict):
+    """A byte-level BPE tokenizer that encodes each distinct piece of text once: the ids of known
+    pieces, as little-endian unsigned 32-bit integers.
 
     Texts with one of the tokenizer's special tokens in them are encoded whole.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > MOST_PIECES:
+            self.clear()
+        self[piece] = ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The token ids of a text as little-endian unsigned 32-bit integers."""
+        """The token ids of a whole text."""
         if self.special and self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = PIECES.findall(text)
-        new = set(pieces) - self.known.keys()
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
-            new = set(pieces)
-        for piece in new:
-            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
 @cache
