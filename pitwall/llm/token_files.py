@@ -24,8 +24,9 @@ from tokenizers import Tokenizer
 
 from pitwall.llm.storage import saved
 
-#: How a byte-level BPE tokenizer splits a text; each piece is then encoded by itself.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: A byte-level BPE tokenizer never joins what stands before such a space to what follows.
+CUT = regex.compile(r"(?<=\S) (?=\S)")
+WIDE_GAP = regex.compile(r"\s\s")
 #: Encoded pieces that a worker remembers before it starts anew.
 MOST_PIECES = 1_000_000
 NO_ID = -2**63
@@ -48,14 +49,15 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MOST_PIECES:
             self.clear()
-        self[piece] = ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
         """The token ids of a whole text."""
         if self.special and self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        first, *others = CUT.split(text) if WIDE_GAP.search(text) else text.split(" ")
+        return b"".join([self[first], *map(self.__getitem__, map(" ".__add__, others))])
 
 
 @cache
@@ -128,4 +130,4 @@ def read_token_files(parts: DataFrame, width: int = 4) -> DataFrame:
                         [pa.array(some, mask=some == NO_ID), pa.array(own[:-1] + part["base"]), pa.array(np.diff(own)),
                          pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return parts.repartition("part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return parts.repartition(parts.count() or 1, "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
