@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans import build, ingest, laps, marts, quality, staging
+from pitwall.plans import build, ingest, laps, marts, pace, quality, staging
 from pitwall.plans import quality_report as quality_reporting
 from pitwall.plans import raw_load as raw_loading
 from pitwall.session import work_dir
@@ -31,36 +31,43 @@ def _raw(spark: SparkSession, base_dir: str) -> RawTables:
 
 # ----------------------------------------------------------------------------- staging
 
+def _staged(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
+    """A staging model, exposed as the view of its name over the raw table."""
+    table, project = staging.STAGING_MODELS[model]
+    project(_raw(spark, base_dir)[table]).createOrReplaceTempView(model)
+    return spark.table(model)
+
+
 def stg_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_sessions(_raw(spark, base_dir).sessions)
+    return _staged(spark, base_dir, "stg_sessions")
 
 
 def stg_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_drivers(_raw(spark, base_dir).drivers)
+    return _staged(spark, base_dir, "stg_drivers")
 
 
 def stg_laps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_laps(_raw(spark, base_dir).laps)
+    return _staged(spark, base_dir, "stg_laps")
 
 
 def stg_stints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_stints(_raw(spark, base_dir).stints)
+    return _staged(spark, base_dir, "stg_stints")
 
 
 def stg_session_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_session_result(_raw(spark, base_dir).results)
+    return _staged(spark, base_dir, "stg_session_result")
 
 
 def stg_fp3_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_fp3_result(_raw(spark, base_dir).fp3_results)
+    return _staged(spark, base_dir, "stg_fp3_result")
 
 
 def stg_car_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_car_telemetry(_raw(spark, base_dir).car)
+    return _staged(spark, base_dir, "stg_car_telemetry")
 
 
 def stg_car_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stg_car_location(_raw(spark, base_dir).location)
+    return _staged(spark, base_dir, "stg_car_location")
 
 
 # ----------------------------------------------------------------------------- marts
@@ -252,6 +259,21 @@ def check_locations_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_locations_match(_raw(spark, base_dir))
 
 
+# ----------------------------------------------------------------------------- pace
+
+def session_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pace.session_pace(_raw(spark, base_dir).laps)
+
+
+def sector_best(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pace.sector_best(_raw(spark, base_dir).laps)
+
+
+def stint_degradation(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return pace.stint_degradation(raw.stints, raw.laps)
+
+
 # ----------------------------------------------------------------------------- ingestion
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, time_bucket
-from pitwall.operators.sizing import broadcast_if_small
+from pitwall.operators.sizing import stored
 
 
 def _micros_between(start: Column, end: Column) -> Column:
@@ -50,7 +50,7 @@ def nearest_in_time(probes: DataFrame, samples: DataFrame, keys: Sequence[str],
     # The feed is first cut to the probes' buckets (a size-checked broadcast semi join), so
     # only those samples are shuffled for the join.
     pk = p.select(*keys, b, probe_time).distinct()
-    probe_bucket_set = broadcast_if_small(pk.select(*keys, b).distinct())
+    probe_bucket_set = stored(pk.select(*keys, b).distinct())
     inside = (pk.join(s.join(probe_bucket_set, [*keys, b], "left_semi"), [*keys, b], "inner")
               .groupBy(*keys, b, probe_time)
               .agg(F.max(F.when(F.col("_t") <= F.col(probe_time), F.col("_t"))).alias("_in_before"),

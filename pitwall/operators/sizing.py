@@ -1,31 +1,21 @@
-"""Size-checked broadcast of a derived side of a join.
+"""Store a derived side of a join, so that Spark plans the join by its real size.
 
-The planner's broadcast choice uses static size estimates, which for an aggregate or a
-filtered join result are often far off. For the joins where one side is an aggregate
-expected to be small (one row per session and driver, or per window bucket) the side is
-written to the checkpoint folder once, counted, and broadcast only when the count is
-within a limit; beyond it the join shuffles and adaptive execution splits skewed keys.
-Writing it also means the other side of the join never waits on recomputing it.
+The planner's estimates for an aggregate or a filtered join result are often far off. A side
+that is written once and read back is estimated by its files: it is broadcast under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffled above it. It is also computed only once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from pitwall.session import checkpoint_root
-
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+import os
 
+from pyspark.sql import DataFrame
 
-def checkpoint_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """``df`` checkpointed to the shared checkpoint folder, with its row count."""
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved, saved.count()
+from pitwall.session import work_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` checkpointed; hinted for broadcast when it has at most ``max_rows`` rows."""
-    saved, rows = checkpoint_and_count(df)
-    return F.broadcast(saved) if rows <= max_rows else saved
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back."""
+    path = os.path.join(work_dir(df.sparkSession, "join-side"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -144,7 +144,7 @@ disc AS (SELECT session_key, count(*) AS n FROM ({VALID_SESSIONS}) GROUP BY sess
 facts AS (
   SELECT p.endpoint, p.session_key, p.driver_number, s.body,
          CASE WHEN s.status_code IS NULL THEN 'no response'
-              WHEN s.status_code <> 200 THEN 'HTTP ' || CAST(s.status_code AS VARCHAR) || ': ' || left(s.body, 200)
+              WHEN s.status_code <> 200 THEN 'HTTP ' || CAST(s.status_code AS VARCHAR) || ': ' || s.body
               WHEN NOT (json_valid(s.body) AND json_type(s.body) = 'ARRAY') THEN 'body is not a JSON array'
               WHEN NOT s.accepted THEN 'records do not fit the declared schema' END AS error
   FROM p LEFT JOIN served s

@@ -24,7 +24,7 @@ from pitwall.functions import (
 )
 from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, interval_join, time_bucket, window_buckets
 from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time
-from pitwall.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint_and_count
+from pitwall.operators.sizing import stored
 from pitwall.plans.marts import LAP_KEY, dim_sessions, moving_samples
 
 TRACE_COLUMNS = ["session_id", "driver_number", "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
@@ -86,7 +86,7 @@ def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
     joining the whole fact to the windows. With ``sparse_windows`` (windows cover a small
     share of the feed, e.g. one lap per driver) the position feed is also cut to the
     windows' (driver, time bucket) set before it is shuffled; the set has one row per
-    bucket of a window and is broadcast after a size check."""
+    bucket of a window and is broadcast while their table is small."""
     cars = moving_samples(car).withColumnRenamed("n_gear", "gear")
     win = windows.select("session_id", "driver_number", F.col("time_start").alias("_ws"),
                          F.col("time_end").alias("_we"), *window_cols)
@@ -95,17 +95,15 @@ def samples_in_windows(car: DataFrame, location: DataFrame, windows: DataFrame,
     if not sparse_windows:
         cut = interval_join(cars, win, keys, "time", "_ws", "_we")
     else:
-        # Size the bucketed windows once. When few, they are broadcast both to cut the car
-        # feed and (as their (driver, bucket) set, no larger) to cut the position feed, so
-        # neither feed is shuffled; beyond the limit both joins shuffle on their keys.
-        buckets, rows = checkpoint_and_count(
+        # The bucketed windows are stored once: while they are small, both feeds are cut by a
+        # broadcast of them and neither is shuffled.
+        buckets = stored(
             window_buckets(win.filter(F.col("_ws").isNotNull() & F.col("_we").isNotNull()), "_ws", "_we"))
-        small = rows <= DEFAULT_MAX_BROADCAST_ROWS
         keep = buckets.select("driver_number", "_bucket").distinct()
-        cut = interval_join(cars, F.broadcast(buckets) if small else buckets, keys, "time", "_ws", "_we",
+        cut = interval_join(cars, buckets, keys, "time", "_ws", "_we",
                             bucketed=True)
         loc = (loc.withColumn("_bucket", time_bucket(F.col("time"), DEFAULT_BUCKET_SECONDS))
-               .join(F.broadcast(keep) if small else keep, ["driver_number", "_bucket"], "left_semi")
+               .join(keep, ["driver_number", "_bucket"], "left_semi")
                .drop("_bucket"))
     return cut.join(loc, ["driver_number", "time"], "inner").select(
         "session_id", "driver_number", *window_cols, "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake")
@@ -289,7 +287,7 @@ def nearest_by_time(laps: DataFrame, location: DataFrame) -> DataFrame:
                       F.col("date_start").alias("probe_time")).distinct())
     loc = location.select(F.col("session_key").alias("session_id"), "driver_number",
                           F.col("date").alias("sample_time"), "x", "y")
-    chosen = broadcast_if_small(nearest_in_time(probes, loc, LAP_KEY, "probe_time", "sample_time"))
+    chosen = stored(nearest_in_time(probes, loc, LAP_KEY, "probe_time", "sample_time"))
     at_time = chosen.join(loc, [*LAP_KEY, "sample_time"], "inner")
     key = ["session_id", "driver_number", "lap_number", "probe_time"]
     best = at_time.groupBy(*key, "sample_time").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import tyre_age, upper_text
 from pitwall.operators.ranking import first_per_group, nulls_last_key
-from pitwall.operators.sizing import broadcast_if_small
+from pitwall.operators.sizing import stored
 from pitwall.plans.staging import stg_sessions
 
 TIMED_SESSION_MARKERS = ("QUALIFYING", "PRACTICE")
@@ -185,11 +185,11 @@ def latest_load_samples(car: DataFrame) -> DataFrame:
     """Car samples of the newest load of each (session, driver); exact repeats count once.
 
     The newest load time is an aggregate (combined map-side, one row per session and driver)
-    joined back on the entity key: broadcast after a size check, so a hot session is never
+    joined back on the entity key: stored and broadcast while small, so a hot session is never
     gathered into one task; beyond the limit the join shuffles and adaptive execution splits
     the hot key. De-duplication shuffles on all columns, including the sample time, so it
     spreads a hot session over all tasks too."""
-    newest = broadcast_if_small(
+    newest = stored(
         car.groupBy("session_key", "driver_number").agg(F.max("time_loaded").alias("_newest")))
     kept = car.join(newest, ["session_key", "driver_number"], "inner").filter(
         F.col("time_loaded") == F.col("_newest")).drop("_newest")

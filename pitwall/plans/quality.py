@@ -118,9 +118,10 @@ def check_laps_have_drivers(raw) -> DataFrame:
         F.col("session_key").alias("session_id"), "driver_number")
 
 
-def check_locations_match(raw) -> DataFrame:
+def check_locations_match(raw, facts: list[DataFrame] | None = None) -> DataFrame:
     """Telemetry fact rows of drivers 4 and 81 whose position has no identical source row in
-    the same session; a NULL coordinate is always a violation."""
-    facts = union_telemetry([_checked_facts(raw)])
+    the same session; a NULL coordinate is always a violation. ``facts`` are the facts as
+    built; without them they are derived from the raw tables."""
+    facts = union_telemetry(facts or [_checked_facts(raw)])
     return q.missing_matches(facts, raw["car_location"], [
         ("session_id", "session_key"), ("driver_number", "driver_number"), ("time", "date"), ("x", "x"), ("y", "y")])

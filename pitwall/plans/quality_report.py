@@ -211,7 +211,7 @@ def quality_report(raw, marts: dict[str, DataFrame], concurrent_jobs: int = 8) -
                 parts.append(_row(c, orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))))
     tests = {
         "laps_have_driver_metadata": quality.check_laps_have_drivers(raw),
-        "telemetry_locations_match_source": quality.check_locations_match(raw),
+        "telemetry_locations_match_source": quality.check_locations_match(raw, [marts["telemetry_4"], marts["telemetry_81"]]),
     }
     for name, df in tests.items():
         parts.append(df.agg(F.count("*").alias("failures")).select(

@@ -2,7 +2,7 @@
 
 Each micro-batch validates every body against its endpoint's declared record schema (in the
 JVM, see ``pitwall.sources.api``). Accepted records are appended to ``records/endpoint=E``;
-rejected responses go with their reason to ``quarantine``; a per-response count goes to
+rejected responses go whole, with their reason, to ``quarantine``; a per-response count goes to
 ``landed``. Every output is partitioned by the micro-batch id and written with dynamic
 partition overwrite, so a batch replayed after a restart replaces its own output instead
 of adding it twice.
@@ -37,21 +37,19 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             records, accepted, reason = parsed_body(F.col("body"), schema)
             part = batch.filter(F.col("endpoint") == endpoint)
             status_ok = F.col("status_code") == 200
-            checked = part.select(*KEYS, "status_code", records.alias("_records"),
+            checked = part.select("*", records.alias("_records"),
                                   F.when(~status_ok, F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
                                   .when(~accepted, reason).alias("error"))
-            checked_parts.append(checked.select(*KEYS, "status_code", "error",
-                                           F.size("_records").cast("long").alias("records")))
+            checked_parts.append(checked.withColumn("records", F.size("_records").cast("long")).drop("_records"))
             good = checked.filter(F.col("error").isNull())
             rows = good.select(*KEYS, F.explode("_records").alias("_r")).select(
                 *[F.col(k).alias(f"_{k}") for k in KEYS], *naive_timestamps(F.col("_r"), schema))
             _overwrite_batch(rows, os.path.join(root, "records", f"endpoint={endpoint}"), batch_id)
         checked = reduce(lambda a, b: a.unionByName(b), checked_parts)
         known = list(ENDPOINT_SCHEMAS)
-        unknown = batch.filter(~F.col("endpoint").isin(known) | F.col("endpoint").isNull()).select(
-            *KEYS, "status_code", F.lit("unknown endpoint").alias("error"))
-        rejected = checked.filter(F.col("error").isNotNull()).select(*KEYS, "status_code", "error").unionByName(
-            unknown)
+        unknown = batch.filter(~F.col("endpoint").isin(known) | F.col("endpoint").isNull()).withColumn(
+            "error", F.lit("unknown endpoint"))
+        rejected = checked.filter(F.col("error").isNotNull()).drop("records").unionByName(unknown)
         _overwrite_batch(rejected, os.path.join(root, "quarantine"), batch_id)
         landed = checked.filter(F.col("error").isNull()).select(*KEYS, "records")
         _overwrite_batch(landed, os.path.join(root, "landed"), batch_id)
@@ -70,4 +68,5 @@ def start_landing_stream(responses_stream: DataFrame, root: str, checkpoint: str
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per accepted response with the number of records appended."""
-    return spark.read.parquet(os.path.join(root, "landed")).select(*KEYS, "records")
+    schema = "endpoint string, session_key long, driver_number long, response_id long, records long"
+    return spark.read.schema(schema).parquet(os.path.join(root, "landed"))

@@ -10,11 +10,13 @@ from pitwall.sources.schemas import API_RESPONSES, RAW_FILES, RAW_SCHEMAS
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` matching ``file_glob`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """New Parquet files of ``folder`` matching ``file_glob`` as a stream with a declared schema.
+
+    A match may also be a folder of part files, as Spark writes a table."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,

@@ -99,3 +99,11 @@ def test_upper_case_is_unicode_aware(spark):
     t = Tables(spark, sessions=[session(1, circuit_short_name="Circuit Île-Éclair")])
     assert marts.dim_sessions(t["sessions"]).select("circuit_name").first()[0] == "CIRCUIT ÎLE-ÉCLAIR"
     assert marts.dim_sessions(t["sessions"]).filter(F.col("session_id") == 1).count() == 1
+
+
+def test_staging_jobs_leave_a_view(spark, odd_dir):
+    from pitwall import jobs
+
+    rows = jobs.stg_laps(spark, odd_dir)
+    assert spark.catalog.tableExists("stg_laps")
+    assert spark.table("stg_laps").exceptAll(rows).isEmpty() and spark.table("stg_laps").count() == rows.count()

@@ -107,3 +107,7 @@ def test_quality_report_covers_every_declared_check(spark):
         ("telemetry_81", "unique_combination", "session_id,driver_number,time"): 1,
         ("tests", "singular", "laps_have_driver_metadata"): 1,
     }
+
+    shifted = built | {"telemetry_4": built["telemetry_4"].withColumn("x", built["telemetry_4"].x + 1)}
+    failures = {r.target: r.failures for r in quality_report(t, shifted).collect()}
+    assert failures["telemetry_locations_match_source"] == built["telemetry_4"].count() > 0

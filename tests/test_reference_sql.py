@@ -6,10 +6,13 @@ import os
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import ingest_sql, laps_sql, marts_sql, quality_sql, staging_sql
+from pitwall.plans import ingest_sql, laps_sql, marts_sql, pace_sql, quality_sql, staging_sql
 from tests.oracle import assert_matches_sql
 
 CASES = {
+    "session_pace": pace_sql.SESSION_PACE,
+    "sector_best": pace_sql.SECTOR_BEST,
+    "stint_degradation": pace_sql.STINT_DEGRADATION,
     "stg_sessions": staging_sql.STG_SESSIONS,
     "stg_drivers": staging_sql.STG_DRIVERS,
     "stg_laps": staging_sql.STG_LAPS,

@@ -120,3 +120,23 @@ def test_telemetry_stream_with_a_watermark_matches_in_order_arrivals(spark, sf00
     q.awaitTermination()
     got = spark.read.parquet(out).select(*marts.TELEMETRY_COLUMNS)
     assert rows(got) == rows(marts.telemetry_fact(raw.car, raw.location))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001):
+    inbox = tempfile.mkdtemp(prefix="stream-folders-")
+    responses = spark.read.parquet(f"{sf0001}/api_responses.parquet")
+    responses.repartition(3).write.parquet(os.path.join(inbox, "api_responses.parquet"))
+    root = os.path.join(inbox, "tables")
+    landing.start_landing_stream(sources.stream_api_responses(spark, inbox), root, os.path.join(inbox, "cp")).awaitTermination()
+    rejected = spark.read.parquet(os.path.join(root, "quarantine"))
+    assert landing.landed_counts(spark, root).count() + rejected.count() == responses.count()
+    assert rejected.select(responses.columns).exceptAll(responses).isEmpty()
+
+
+def test_landing_stream_without_an_accepted_response(spark, sf0001):
+    inbox = tempfile.mkdtemp(prefix="stream-rejected-")
+    failed = spark.read.parquet(f"{sf0001}/api_responses.parquet").where("status_code <> 200")
+    failed.write.parquet(os.path.join(inbox, "api_responses.parquet"))
+    root = os.path.join(inbox, "tables")
+    landing.start_landing_stream(sources.stream_api_responses(spark, inbox), root, os.path.join(inbox, "cp")).awaitTermination()
+    assert landing.landed_counts(spark, root).count() == 0
