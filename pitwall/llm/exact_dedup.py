@@ -7,8 +7,6 @@ the snapshot's exact buckets, and texts that share a digest are compared byte by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,9 +60,6 @@ class FuseFilter:
                 return cls(seed, segment, slots)
         raise RuntimeError("no binary fuse filter found")
 
-    def __contains__(self, key: int) -> bool:
-        return bool(self.contains(np.array([key], np.uint64))[0])
-
     def contains(self, keys: np.ndarray) -> np.ndarray:
         places, prints = self._places(keys, self.seed, self.segment, len(self.slots))
         return (self.slots[places[0]] ^ self.slots[places[1]] ^ self.slots[places[2]]) == prints
