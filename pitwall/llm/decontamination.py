@@ -35,7 +35,7 @@ class SuffixArray:
 
     def _pairs(self, ranks: np.ndarray, shift: int) -> np.ndarray:
         later = np.zeros_like(ranks)
-        later[:len(ranks) - shift] = ranks[shift:]
+        later[:max(0, len(ranks) - shift)] = ranks[shift:]
         return ranks * self.size + later
 
     def _spans(self, length: int) -> np.ndarray:
