@@ -21,8 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
-    state = _fingerprint(edges)
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -31,13 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         narrow = (wide.join(least, "a").where("b <> m").select(F.greatest("b", "m").alias("a"), F.col("m").alias("b"))
                   .union(least).distinct())
         edges = saved(narrow, "links")
-        if (after := _fingerprint(edges)) == state:
-            break
-        state = after
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select("b", "b").distinct()))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every link leads from a node with no other link to a node that leads nowhere."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()

@@ -36,7 +36,8 @@ REGISTERS = BANDS * ROWS
 #: Base and rate of the registers: values from 20 down to 2**-33 fit into 1 to 2**16 - 1.
 BASE, RATE = 1.0004, 20.0
 #: A pair is dropped unread if its sketches are exp(14) times likelier below the threshold.
-DOUBT = 14.0#: Counters of shingle frequencies. They only set the order of rarity, which any size keeps exact.
+DOUBT = 14.0
+#: Counters of shingle frequencies. They only set the order of rarity, which any size keeps exact.
 COUNTERS = 1 << 20
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -202,28 +203,29 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
                   "representatives")
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
-    buckets = _apart(nodes.select(F.explode(band).alias("band"), "doc_id"),
-                     nodes.select("doc_id", F.col("doc_id").alias("label")))
+    alone = nodes.select("doc_id", F.col("doc_id").alias("label"))
+    buckets = _apart(nodes.select(F.explode(band).alias("band"), "doc_id"), alone)
     texts = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                   .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
 
-    def compare(pairs: DataFrame, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """All links once the given pairs are compared, and each representative's component."""
+    def compare(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """Each representative's component once the links among the given pairs are followed as well."""
         found = _linked(saved(_likely(pairs, nodes, percent / 100), "candidates"), texts, k, percent)
-        links = saved(links.union(found) if links else found, "near-links")
-        labels = nodes.select("doc_id").join(connected_components(links).toDF("doc_id", "label"), "doc_id", "left")
-        return links, saved(labels.select("doc_id", F.coalesce("label", "doc_id").alias("label")), "components")
+        between = (found.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
+                   .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        merged = labels.join(connected_components(between).toDF("label", "component"), "label", "left")
+        return saved(merged.select("doc_id", F.coalesce("component", "label").alias("label")), "components")
 
-    links, labels = compare(_stars(buckets), None)
+    labels = compare(_stars(buckets), alone)
     unsettled = texts.join(_apart(buckets, labels).select("doc_id").distinct(), "doc_id", "left_semi")
     buckets = _apart(saved(_rarest(unsettled, k, percent), "rarest-shingles"), labels)
-    links, labels = compare(_stars(buckets), links)
+    labels = compare(_stars(buckets), labels)
     rest = _apart(buckets, labels)
     x, y = rest.alias("x"), rest.where("few").alias("y")
     across = (x.join(y, "band").where("x.label != y.label and (y.size, y.doc_id) < (x.size, x.doc_id)")
               .where(f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)")
               .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links, labels = compare(across, links)
+    labels = compare(across, labels)
 
     classes = nodes.join(labels.toDF("doc_id", "component_id"), "doc_id").select(*sets, "component_id")
     found = marked.drop("registers").join(saved(classes, "classes"), sets, "left")
