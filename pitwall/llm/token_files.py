@@ -8,10 +8,12 @@ parts with their first token's place in the whole corpus, a prefix sum of the pa
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitwall.llm.storage import saved
+from pitwall.llm.text import chunks, text_bytes
 
 #: A byte-level BPE tokenizer never joins what stands before such a space to what follows.
 CUT = regex.compile(r"(?<=\S) (?=\S)")
 WIDE_GAP = regex.compile(r"\s\s")
 #: Encoded pieces that a worker remembers before it starts anew.
 MOST_PIECES = 1_000_000
+#: Bytes of text that are encoded at a time; a longer text is taken whole, by itself.
+TEXT_BYTES = 1 << 20
 NO_ID = -2**63
 
 
@@ -41,23 +46,52 @@ class PieceEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        # Spark runs a task on every core already; threads of the tokenizer would only wait.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
-
-    def __missing__(self, piece: str) -> bytes:
+        # Tokens are written with one character a byte.
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = len(token)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: those that begin with a cut and end in no space as one text, as
+        tokens never reach over a cut."""
+        inner = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
+        ids = self._ids("".join(inner))
+        ends = np.cumsum([len(p.encode()) for p in inner], dtype=np.int64)
+        bytes_read = np.cumsum(self.lengths[ids])
+        at = np.searchsorted(bytes_read, ends)
+        if len(inner) and at[-1] < len(ids) and (bytes_read[at] == ends).all():
+            data, stops = ids.tobytes(), (4 * at + 4).tolist()
+            self.update(zip(inner, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+        for piece in [p for p in pieces if p not in self]:
+            self[piece] = self._ids(piece).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of whole texts; their new pieces are encoded together."""
         if len(self) > MOST_PIECES:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The token ids of a whole text."""
-        if self.special and self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *others = CUT.split(text) if WIDE_GAP.search(text) else text.split(" ")
-        return b"".join([self[first], *map(self.__getitem__, map(" ".__add__, others))])
+        ids, new = [], []
+        for text in texts:
+            if self.special and self.special.search(text):
+                ids.append([self._ids(text).tobytes()])
+                continue
+            first, *others = CUT.split(text) if WIDE_GAP.search(text) else text.split(" ")
+            pieces = [first, *map(" ".__add__, others)]
+            ids.append(own := [*map(self.get, pieces)])
+            new += [(own, i, pieces[i]) for i, known in enumerate(own) if known is None]
+        if new:
+            self._learn({piece for _, _, piece in new})
+        for own, i, piece in new:
+            own[i] = self[piece]
+        return [b"".join(own) for own in ids]
 
 
 @cache
@@ -84,10 +118,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 store.create_dir(root, recursive=True)
                 name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
                 files = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("tokens", "offsets", "ids")]
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                for text in part.column("text").to_pylist():
-                    data = encoder.encode(text or "") + end
+            for first, last in chunks(text_bytes(batch.column("text"))[1], TEXT_BYTES):
+                part = batch.slice(first, last - first)
+                for data in encoder.encode([t or "" for t in part.column("text").to_pylist()]):
+                    data += end
                     offsets.append(offsets[-1] + len(data) // 4)
                     files[0].write(np.frombuffer(data, "<u4").astype(f"<u{width}").tobytes())
                 ids.append(part.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8"))

@@ -131,10 +131,12 @@ def test_token_files(docs, none, spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=" \n\t.'s1aé　\x1c中", max_size=30))
-def test_pieces_make_the_same_ids_as_whole_texts(text):
+@given(st.lists(st.text(alphabet=" \n\t.'s1aé　\x1c中", max_size=30), max_size=4))
+def test_pieces_make_the_same_ids_as_whole_texts(texts):
     encoder = token_files._encoder(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.clear()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [
+        encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_archives(spark):
