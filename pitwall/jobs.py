@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.sizing import stored
 from pitwall.plans import build, ingest, laps, marts, pace, quality, staging
 from pitwall.plans import quality_report as quality_reporting
 from pitwall.plans import raw_load as raw_loading
@@ -334,7 +335,8 @@ def partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the ok units of a run into a fresh folder and report what was written, read back."""
     responses = _responses(spark, base_dir)
     run = work_dir(spark, "partitioned_write")
-    ok = _outcomes(spark, base_dir).filter(F.col("outcome") == "ok")
+    # Stored once, so that responses are not classified again for every endpoint.
+    ok = stored(_outcomes(spark, base_dir).filter(F.col("outcome") == "ok"))
     landing = os.path.join(run, "landing")
     endpoints = ingest.land_units(ok, ingest.session_records(responses), landing)
     return ingest.written_summary(ingest.landed_files(spark, landing, endpoints))
