@@ -55,11 +55,12 @@ def sketch(members: np.ndarray) -> bytes:
     return np.clip(np.floor(1 + np.log(RATE / least) / np.log(BASE)), 0, 65535).astype("<u2").tobytes()
 
 
-def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether two sketches leave it open that the sets' similarity reaches the threshold.
+def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sketches leave it open that the sets' similarity reaches percent / 100.
 
     a and b hold one sketch per row, n_a and n_b the set sizes. The similarity's likelihood
-    follows from how many registers are greater in a, greater in b, and equal.
+    follows from how many registers are greater in a, greater in b, and equal. The sizes are
+    compared as whole numbers: a set may hold the other and lie exactly at the threshold.
     """
     more, less = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
     u = (n_a / (n_a + n_b))[:, None]
@@ -71,8 +72,8 @@ def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, th
 
     p, q = unequal(u - (1 - u) * grid), unequal(1 - u - u * grid)
     fit = more * np.log(p) + less * np.log(q) + (REGISTERS - more - less) * np.log(np.clip(1 - p - q, 1e-9, 1))
-    reaching = np.where(grid >= threshold - 0.01, fit, -np.inf).max(axis=1)
-    return (top[:, 0] >= threshold) & (reaching >= fit.max(axis=1) - DOUBT)
+    reaching = np.where(grid >= percent / 100 - 0.01, fit, -np.inf).max(axis=1)
+    return (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)) & (reaching >= fit.max(axis=1) - DOUBT)
 
 
 def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -97,7 +98,7 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_1 long, set_2 long, registers binary")
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches leave a link possible."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +106,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
             if batch.num_rows:
                 x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS)
                         for c in ("registers_a", "registers_b"))
-                keep = np.concatenate([plausible(x[i:j], y[i:j], *(batch.column(c).to_numpy()[i:j].astype(float)
-                                                                   for c in ("n_a", "n_b")), threshold)
+                keep = np.concatenate([plausible(x[i:j], y[i:j], *(batch.column(c).to_numpy()[i:j] for c in ("n_a", "n_b")), percent)
                                        for i, j in pairwise([*range(0, len(x), 2000), len(x)])])
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     def compare(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """Each representative's component once the links among the given pairs are followed as well."""
-        found = _linked(saved(_likely(pairs, nodes, percent / 100), "candidates"), texts, k, percent)
+        found = _linked(saved(_likely(pairs, nodes, percent), "candidates"), texts, k, percent)
         between = (found.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
                    .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
         merged = labels.join(connected_components(between).toDF("label", "component"), "label", "left")

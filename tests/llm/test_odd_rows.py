@@ -81,6 +81,14 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("n", [7, 503])
+def test_a_text_and_its_extension_exactly_at_the_threshold_are_linked(spark, n):
+    words = [f"w{i}" for i in range(2 * n)]
+    texts = [(1, " ".join(words[:n])), (2, " ".join(words[:n + (n - 3) // 4])), (3, " ".join(words[:n + (n - 3) // 4 + n // 3]))]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {1: 1, 2: 1, 3: 3}
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=30))
 def test_components_of_any_graph(spark, links):
