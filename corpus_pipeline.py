@@ -21,8 +21,9 @@ def with_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    dropped = near_dedup.near_duplicates(docs, k=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_dedup.near_duplicates(docs, k=5, percent=80).where("not kept").select("doc_id", "text_hash").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", near_dedup.text_hash().alias("text_hash"))
+    return keyed.join(dropped, ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

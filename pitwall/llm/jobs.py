@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
-    return near_dedup.near_duplicates(_table(spark, base_dir, "documents"), k=4, percent=80)
+    return near_dedup.near_duplicates(_table(spark, base_dir, "documents"), k=4, percent=80).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

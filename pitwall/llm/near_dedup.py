@@ -24,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -82,8 +82,17 @@ def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
         yield from shingles(*word_hashes(data, offsets[first:last + 1], SPACED), k)
 
 
+def text_hash() -> Column:
+    """Tells the texts of rows with the same doc_id apart."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash().alias("text_hash"))
+
+
 def sketches(docs: DataFrame, k: int) -> DataFrame:
-    """Per document: doc_id, set size, two hashes of the whole set and its registers."""
+    """Per document: doc_id, a hash of its text, set size, two hashes of the whole set and its registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,11 +100,12 @@ def sketches(docs: DataFrame, k: int) -> DataFrame:
                      sketch(s)) for s in _sets(batch.column("text"), k)]
             sizes, one, two, registers = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(registers, pa.binary())], ["doc_id", "n_shingles", "set_1", "set_2", "registers"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()),
+                 pa.array(two, pa.int64()), pa.array(registers, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "set_1", "set_2", "registers"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_1 long, set_2 long, registers binary")
+    return _hashed(docs).mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, set_1 long, set_2 long, registers binary")
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -111,7 +121,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     def side(c: str) -> DataFrame:
-        return nodes.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"),
+        return nodes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"),
                             F.col("registers").alias(f"registers_{c}"))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long").distinct()
@@ -134,7 +144,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
 
 
 def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """(band, doc_id, size, place, few): each document's rarest shingles as bands.
+    """(band, node, size, place, few): each document's rarest shingles as bands.
 
     Let t be percent / 100. Two sets with a similarity of t share one of the larger set's
     (1 - t) * size + 1 rarest shingles that is also among the ``few`` rarest ones of the
@@ -156,23 +166,23 @@ def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, members in zip(batch.column("doc_id").to_pylist(), _sets(batch.column("text"), k), strict=True):
+            for node, members in zip(batch.column("node").to_pylist(), _sets(batch.column("text"), k), strict=True):
                 size = len(members)
                 n, few = size + percent * size // -100 + 1, size + 2 * percent * size // -(100 + percent) + 1
                 order = np.lexsort((members, shared.value[(members % np.uint64(COUNTERS)).astype(np.int64)]))[:n]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(members[order].view(np.int64)), pa.array(np.full(n, doc)), pa.array(np.full(n, size)),
-                     pa.array(np.arange(n)), pa.array(np.arange(n) < few)], ["band", "doc_id", "size", "place", "few"])
+                    [pa.array(members[order].view(np.int64)), pa.array(np.full(n, node)), pa.array(np.full(n, size)),
+                     pa.array(np.arange(n)), pa.array(np.arange(n) < few)], ["band", "node", "size", "place", "few"])
 
-    return texts.mapInArrow(choose, "band long, doc_id long, size long, place long, few boolean")
+    return texts.mapInArrow(choose, "band long, node long, size long, place long, few boolean")
 
 
 def _apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of buckets that hold more than one component, with each row's label and the
     bucket's smallest member."""
-    buckets = buckets.drop("label", "centre").join(labels, "doc_id")
+    buckets = buckets.drop("label", "centre").join(labels, "node")
     several = (buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                           F.min(F.struct("doc_id", "label")).alias("centre"))
+                                           F.min(F.struct("node", "label")).alias("centre"))
                .where("low < high").select("band", "centre"))
     return saved(buckets.join(saved(several, "centres"), "band"), "open-buckets")
 
@@ -180,18 +190,19 @@ def _apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 def _stars(buckets: DataFrame) -> DataFrame:
     """The members of buckets paired with their bucket's smallest one, unless connected with it."""
     return (buckets.where(F.col("label") != F.col("centre.label"))
-            .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct())
+            .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose k-word shingle sets have a Jaccard similarity of percent / 100.
 
-    Returns doc_id, n_shingles, component_id (the smallest doc_id that links lead to, its own
-    included) and kept (doc_id = component_id), one row per row of ``docs``.
+    Returns doc_id, text_hash, n_shingles, component_id (the smallest doc_id that links lead to,
+    its own included) and kept (doc_id = component_id), one row per row of ``docs``.
 
-    NULL, empty and blank texts have an empty set and link with nothing. Rows with the same
-    doc_id count as one document. A row without a doc_id links with nothing, has no component
-    and is kept. Other columns are not read.
+    NULL, empty and blank texts have an empty set and link with nothing. Different texts under
+    one doc_id are judged each for itself; doc_id and text_hash together tell them apart. A row
+    without a doc_id links with nothing, has no component and is kept. Rows of
+    a component that share its smallest doc_id are all kept. Other columns are not read.
 
     The only chance in it is that similar documents agree in no band at all, about 5 in 10**8
     for a pair exactly at a threshold of 0.8.
@@ -199,14 +210,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     marked = saved(sketches(docs, k), "sketches")
     sets = ["n_shingles", "set_1", "set_2"]
     filled = marked.where("n_shingles > 0 and doc_id is not null")
-    nodes = saved(filled.groupBy(*sets).agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers")),
-                  "representatives")
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    nodes = saved(filled.groupBy(*sets).agg(first, F.first("registers").alias("registers"))
+                  .select(F.monotonically_increasing_id().alias("node"), "first.*", *sets, "registers"), "representatives")
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
-    alone = nodes.select("doc_id", F.col("doc_id").alias("label"))
-    buckets = _apart(nodes.select(F.explode(band).alias("band"), "doc_id"), alone)
-    texts = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                  .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    alone = nodes.select("node", F.col("node").alias("label"))
+    buckets = _apart(nodes.select(F.explode(band).alias("band"), "node"), alone)
+    wanted = nodes.select("node", "doc_id", "text_hash").join(buckets.select("node").distinct(), "node", "left_semi")
+    texts = saved(_hashed(docs).join(wanted, ["doc_id", "text_hash"]).select("node", "text"), "candidate-texts")
 
     def compare(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """Each representative's component once the links among the given pairs are followed as well."""
@@ -214,21 +226,22 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         between = (found.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
                    .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
         merged = labels.join(connected_components(between).toDF("label", "component"), "label", "left")
-        return saved(merged.select("doc_id", F.coalesce("component", "label").alias("label")), "components")
+        return saved(merged.select("node", F.coalesce("component", "label").alias("label")), "components")
 
     labels = compare(_stars(buckets), alone)
-    unsettled = texts.join(_apart(buckets, labels).select("doc_id").distinct(), "doc_id", "left_semi")
+    unsettled = texts.join(_apart(buckets, labels).select("node").distinct(), "node", "left_semi")
     buckets = _apart(saved(_rarest(unsettled, k, percent), "rarest-shingles"), labels)
     labels = compare(_stars(buckets), labels)
     rest = _apart(buckets, labels)
     x, y = rest.alias("x"), rest.where("few").alias("y")
-    across = (x.join(y, "band").where("x.label != y.label and (y.size, y.doc_id) < (x.size, x.doc_id)")
+    across = (x.join(y, "band").where("x.label != y.label and (y.size, y.node) < (x.size, x.node)")
               .where(f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)")
-              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     labels = compare(across, labels)
 
-    classes = nodes.join(labels.toDF("doc_id", "component_id"), "doc_id").select(*sets, "component_id")
+    members = saved(nodes.select("node", "doc_id", *sets).join(labels, "node"), "members")
+    classes = members.join(members.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label").select(*sets, "component_id")
     found = marked.drop("registers").join(saved(classes, "classes"), sets, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import (
     decontamination,
     exact_dedup,
@@ -89,6 +90,17 @@ def test_a_text_and_its_extension_exactly_at_the_threshold_are_linked(spark, n):
     assert {r.doc_id: r.component_id for r in rows} == {1: 1, 2: 1, 3: 3}
 
 
+def test_different_texts_under_one_id_are_judged_each_for_itself(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    texts = [(1, one), (2, one + " end"), (2, two), (2, three), (3, three + " end"), (None, one)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = near_dedup.near_duplicates(docs, 5, 80).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in rows) == [
+        (0, 36, 0, True), (1, 36, 1, True), (2, 36, 2, True), (2, 36, 2, True), (2, 37, 1, False), (3, 37, 2, False)]
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if not (r.text or "").endswith(" end"))
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=30))
 def test_components_of_any_graph(spark, links):
