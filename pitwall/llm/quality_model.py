@@ -1,10 +1,13 @@
-"""A text quality filter: perplexity under a Kneser-Ney model of trusted text.
+"""A text quality filter: perplexity under a Kneser-Ney model of trusted text, and telling words.
 
-The model is interpolated modified Kneser-Ney over runs of four characters. Characters are
-folded to 64 symbols, so that there are at most 64**4 runs however large the corpus is. Counts of all trusted text, and
-the joins that turn them into probabilities, are spread over the cluster by run; the finished
-model is small enough by construction to go to every task, which then scores whole texts
-where they are read.
+The model is interpolated modified Kneser-Ney over pairs of words. Its counts grow with the
+text, so they stay tables spread over the cluster, and the distinct pairs of every document are
+joined with them. A few bad words in otherwise ordinary text hardly change its perplexity;
+they show in how many rejected and how many trusted documents hold each word.
+
+Texts belong to one of two sides by their hash, and each is judged by what the labelled texts
+of the other side hold. So no text is judged by its own words, and trusted texts set limits
+that hold for new ones.
 """
 
 from __future__ import annotations
@@ -13,148 +16,119 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import annotated, saved
-from pitwall.llm.text import chunks, text_bytes
-
-ORDER, BITS = 4, 6
-
-
-def _symbols() -> np.ndarray:
-    """The symbol of each UTF-8 byte: letters without case, digits as one, punctuation marks,
-    white space as one, and first and later bytes of other characters in a few classes."""
-    table = np.full(256, 1)
-    table[[*b" \t\n\v\f\r"]] = 0
-    table[[*range(97, 123)]] = table[[*range(65, 91)]] = range(2, 28)
-    table[48:58] = 28
-    for symbol, mark in enumerate(b"!\"#$%&'()*+,-./:;<=>?@[]_|", 29):
-        table[mark] = symbol
-    table[128:192] = 56 + np.arange(64) % 8
-    table[192:] = 55
-    return table
+from pitwall.llm.storage import saved
+from pitwall.llm.text import SPACED, chunks, text_bytes, word_hashes
 
+PAIR = ["side", "context", "word"]
 
-_SYMBOLS = _symbols().astype(np.int32)
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
-def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of four symbols within texts, as numbers, and how many runs each text has."""
-    symbols = _SYMBOLS[data[offsets[0]:offsets[-1]]]
-    lengths = np.diff(offsets)
-    runs = symbols[:max(len(symbols) - ORDER + 1, 0)].copy()
-    for place in range(1, ORDER if len(runs) else 0):
-        runs = (runs << BITS) | symbols[place:place + len(runs)]
-    whole = np.ones(len(runs), bool)
-    for back in range(1, ORDER):
-        at = offsets[1:] - offsets[0] - back
-        whole[at[(at >= 0) & (at < len(runs))]] = False
-    return runs[whole], np.maximum(lengths - ORDER + 1, 0)
 
+def _pairs(texts: DataFrame, label: Column) -> DataFrame:
+    """Each text's distinct pairs of a word and the one before it, 0 at the start.
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(run, n) over all texts."""
+    Returns text_hash, side, context, word, n (times in the text), fresh (1 in one of the
+    word's pairs, else 0) and label.
+    """
+    schema = "text_hash long, side int, context long, word long, n long, fresh int, label int"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << ORDER * BITS, np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys, labels = (batch.column(c).to_numpy() for c in ("text_hash", "label"))
             data, offsets = text_bytes(batch.column("text"))
             for first, last in chunks(offsets):
-                runs, _ = _runs(data, offsets[first:last + 1])
-                seen += np.bincount(runs, minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["run", "n"])
-
-    return texts.select(F.col("text").cast("string")).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-class QualityModel:
-    """Log probabilities of the last symbol of every run of four symbols."""
-
-    def __init__(self, levels: list[tuple[pa.Table, pa.Table]]):
-        self.levels, self.dense = levels, None
-
-    def logs(self) -> np.ndarray:
-        if self.dense is None:
-            dense = np.full(1, 1 / (1 << BITS), np.float32)
-            for seen, contexts in self.levels:
-                back = np.ones(max(len(dense) // 1, 1), np.float32)
-                back[contexts.column("context").to_numpy()] = contexts.column("back").to_numpy()
-                lower = np.tile(dense.reshape(-1, 1 << BITS) if len(dense) > 1 else np.full((1, 1 << BITS), dense[0]), (1, 1))
-                lower = np.resize(lower, (len(back), 1 << BITS))
-                dense = (back[:, None] * lower).ravel()
-                dense[seen.column("run").to_numpy()] = seen.column("p").to_numpy()
-            self.dense = np.log(dense)
-        return self.dense
-
-    def __getstate__(self) -> dict:
-        return {"levels": self.levels, "dense": None}
-
-
-def train_quality_model(trusted: DataFrame) -> QualityModel:
-    """Count all trusted texts and derive the model.
-
-    The longest runs have their counts; each shorter run counts the different symbols seen
-    before it. Every level takes a discount off its counts, one for counts of 1, 2 and more,
-    and gives it to the next shorter run.
+                words, starts = word_hashes(data, offsets[first:last + 1], SPACED)
+                if not len(words):
+                    continue
+                before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
+                before[starts[:-1][starts[:-1] < len(words)]] = 0
+                text = np.repeat(np.arange(first, last), np.diff(starts))
+                order = np.lexsort((before, words, text))
+                text, words, before = text[order], words[order], before[order]
+                fresh = np.concatenate([[True], (text[1:] != text[:-1]) | (words[1:] != words[:-1])])
+                at = np.flatnonzero(fresh | np.concatenate([[True], before[1:] != before[:-1]]))
+                key = keys[text[at]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array((key & 1).astype(np.int32)), pa.array(before[at].view(np.int64)),
+                     pa.array(words[at].view(np.int64)), pa.array(np.diff(np.append(at, len(words)))),
+                     pa.array(fresh[at].astype(np.int32)), pa.array(labels[text[at]])],
+                    ["text_hash", "side", "context", "word", "n", "fresh", "label"])
+
+    return texts.select(_text_hash().alias("text_hash"), F.col("text").cast("string"), label.cast("int").alias("label")).mapInArrow(run, schema)
+
+
+def _discount(counts: DataFrame, n: str) -> Column:
+    """What modified Kneser-Ney takes off counts of 1, 2 and more."""
+    having = {r[0]: r[1] for r in counts.where(F.col(n).between(1, 4)).groupBy(n).count().collect()}
+    of = [having.get(i, 0) for i in range(1, 5)]
+    y = of[0] / (of[0] + 2 * of[1]) if of[0] else 0.0
+    # Tables too small for the estimate take half of a count.
+    off = [x if of[i - 1] and 0 < (x := i - (i + 1) * y * of[i] / of[i - 1]) < i else 0.5 * i for i in range(1, 4)]
+    return F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
+
+
+def _odds(wanted: DataFrame, labelled: DataFrame) -> DataFrame:
+    """For each wanted pair: log_p, the log probability of its word after its context, and
+    telling, the log ratio of rejected to trusted documents with the word.
+
+    ``labelled`` has the pairs of labelled texts, with label 1 if trusted and 2 if rejected.
     """
-    levels = [saved(_counts(trusted), "run-counts")]
-    for length in range(ORDER - 1, 0, -1):
-        shorter = levels[0].select((F.col("run") % (1 << length * BITS)).alias("run"))
-        levels.insert(0, saved(shorter.groupBy("run").agg(F.count("*").alias("n")), "run-counts"))
-    made, lower = [], None
-    for counts in levels:
-        n = [counts.where(f"n = {i}").count() for i in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
-        off = [max(0.0, min(i, i - (i + 1) * y * n[i] / n[i - 1])) if n[i - 1] else 0.5 * i for i in range(1, 4)]
-        discount = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        runs = counts.withColumn("context", F.shiftright("run", BITS)).withColumn("off", discount)
-        contexts = saved(runs.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("back")), "contexts")
-        runs = runs.join(contexts, "context")
-        if lower is None:
-            below = F.lit(1 / (1 << BITS))
-        else:
-            length = len(made)
-            runs = runs.withColumn("shorter", F.col("run") % (1 << length * BITS)).join(lower.toDF("shorter", "below"), "shorter")
-            below = F.col("below")
-        lower = saved(runs.select("run", ((F.col("n") - F.col("off")) / F.col("total") + F.col("back") * below).alias("p")), "run-odds")
-        made.append((lower.toArrow(), contexts.select("context", "back").toArrow()))
-    return QualityModel(made)
-
-
-def perplexities(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``row`` (the document's own columns) and its perplexity per symbol; NULL under four bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(column: pa.Array) -> dict[str, pa.Array]:
-        logs, found = shared.value.logs(), []
-        data, offsets = text_bytes(column)
-        for first, last in chunks(offsets):
-            runs, n = _runs(data, offsets[first:last + 1])
-            sums = np.diff(np.concatenate([[0.0], np.cumsum(logs[runs], dtype=np.float64)])[np.concatenate([[0], np.cumsum(n)])])
-            found += [float(np.exp(-s / k)) if k else None for s, k in zip(sums, n, strict=True)]
-        return {"perplexity": pa.array(found, pa.float64())}
-
-    return annotated(docs, judge, "perplexity double")
-
-
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """Keep documents no more surprising than trusted text of their language.
-
-    ``trusted`` holds the doc_ids of trusted documents. A language's limit is the given quantile
-    of its trusted documents' perplexities; a language without any takes the highest limit.
-
-    Returns doc_id, lang, perplexity, limit and kept. Texts under four bytes, NULL included,
-    have no perplexity and are kept; so is everything if no document is trusted. NULL counts
-    as a language. Other columns are not read.
+    def total(value: str, label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col(value)).otherwise(0))
+
+    counts = saved(labelled.withColumn("side", 1 - F.col("side")).groupBy(*PAIR)
+                   .agg(total("n", 1).alias("n"), total("fresh", 1).alias("good"), total("fresh", 2).alias("bad")), "pair-counts")
+    words = saved(counts.groupBy("side", "word").agg(F.sum((F.col("n") > 0).cast("long")).alias("before"), F.sum("good").alias("good"),
+                                                     F.sum("bad").alias("bad")), "word-counts")
+    seen = counts.where("n > 0").select(*PAIR, "n").withColumn("off", _discount(counts, "n"))
+    contexts = seen.groupBy("side", "context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("back"))
+    words = words.withColumn("word_off", F.when(F.col("before") > 0, _discount(words, "before")).otherwise(0.0))
+    sides = words.where("before > 0").groupBy("side").agg(
+        F.sum("before").alias("pairs"), (F.sum("word_off") / F.sum("before") / (F.count("*") + 1)).alias("unseen"))
+    found = (wanted.join(seen, PAIR, "left").join(contexts, ["side", "context"], "left").join(words, ["side", "word"], "left")
+             .join(F.broadcast(sides), "side", "left"))
+    alone = F.coalesce((F.col("before") - F.col("word_off")) / F.col("pairs"), F.lit(0.0)) + F.col("unseen")
+    after = F.coalesce((F.col("n") - F.col("off")) / F.col("total"), F.lit(0.0)) + F.coalesce("back", F.lit(1.0)) * alone
+    telling = F.log(F.coalesce("bad", F.lit(0)) + 0.5) - F.log(F.coalesce("good", F.lit(0)) + 0.5)
+    return found.select(*PAIR, F.log(after).alias("log_p"), telling.alias("telling"))
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, quantile: float = 0.995) -> DataFrame:
+    """Keep documents no more surprising than trusted text of their language, and without words
+    that tell rejected documents from trusted ones.
+
+    ``trusted`` and ``rejected`` hold doc_ids; one in both counts as rejected. A language's limits
+    are the given quantile of its trusted documents' values; a language without any takes the
+    highest limits.
+
+    Returns doc_id, lang, perplexity (per word), limit, telling (the highest log ratio of rejected
+    to trusted documents with one of its words), telling_limit and kept. Texts without words, NULL
+    included, have no values and are kept; so is everything if no document is trusted. Without
+    rejected documents only the perplexity counts. NULL counts as a language. Other columns are
+    not read.
     """
-    ids = trusted.select("doc_id").distinct()
-    scored = saved(perplexities(docs.select("doc_id", "text", "lang"), train_quality_model(docs.join(ids, "doc_id", "left_semi")))
-                   .select("row.doc_id", "row.lang", "perplexity"), "perplexities")
-    limits = (scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of"))
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("own")))
-    highest = limits.agg(F.max("own").alias("highest"))
-    limit = F.coalesce("own", "highest").alias("limit")
+    labels = trusted.select("doc_id", F.lit(1).alias("label"))
+    if rejected is not None:
+        labels = labels.union(rejected.select("doc_id", F.lit(2)))
+    labels = saved(labels.groupBy("doc_id").agg(F.max("label").alias("label")), "labels")
+    judged_words = rejected is not None and not labels.where("label = 2").isEmpty()
+    pairs = _pairs(docs, F.lit(0)).drop("label", "fresh")
+    labelled = _pairs(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("label"))
+    odds = saved(_odds(pairs.select(*PAIR).distinct(), labelled), "pair-odds")
+    values = (pairs.join(odds, PAIR).groupBy("text_hash")
+              .agg(F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity"), F.max("telling").alias("telling")))
+    if not judged_words:
+        values = values.withColumn("telling", F.lit(None).cast("double"))
+    scored = saved(docs.select("doc_id", "lang", _text_hash().alias("text_hash")).join(values, "text_hash", "left").drop("text_hash"), "perplexities")
+    limits = (scored.join(labels.where("label = 1"), "doc_id", "left_semi").groupBy(F.col("lang").alias("of"))
+              .agg(*(F.percentile_approx(c, quantile, 10_000).alias(f"own_{c}") for c in ("perplexity", "telling"))))
+    highest = limits.agg(*(F.max(f"own_{c}").alias(f"highest_{c}") for c in ("perplexity", "telling")))
+    limit, telling_limit = (F.coalesce(f"own_{c}", f"highest_{c}") for c in ("perplexity", "telling"))
+    kept = F.coalesce(F.col("perplexity") <= limit, F.lit(True)) & F.coalesce(F.col("telling") <= telling_limit, F.lit(True))
     return (scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").join(F.broadcast(highest))
-            .select("doc_id", "lang", "perplexity", limit, F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("kept")))
+            .select("doc_id", "lang", "perplexity", limit.alias("limit"), "telling", telling_limit.alias("telling_limit"), kept.alias("kept")))

@@ -134,8 +134,10 @@ def test_quality_keeps_trusted_text_and_drops_junk(spark, folder):
     kept = {r.doc_id: r.kept for r in jobs.document_quality(spark, folder).collect()}
     good = [kept[d] for d, r in labels.items() if r.quality == 1 and r.toxic == 0 and d in kept]
     junk = [kept[d] for d, r in labels.items() if r.quality == 0 and d in kept]
+    toxic = [kept[d] for d, r in labels.items() if r.quality == 1 and r.toxic == 1 and d in kept]
     assert sum(good) >= 0.97 * len(good)
-    assert sum(junk) <= 0.5 * len(junk)
+    assert sum(junk) <= 0.3 * len(junk)
+    assert sum(toxic) <= 0.5 * len(toxic)
 
 
 def test_every_page_has_a_verdict(spark, folder):
