@@ -113,7 +113,8 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame, keys_per_filter: int
     rows = saved(texts.drop("text"), "digests")
     groups = saved(rows.groupBy("digest", "incoming").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")), "digest-groups")
     old, new = groups.where("not incoming"), groups.where("incoming")
-    buckets = max(1, -(-old.count() // keys_per_filter))
+    # The larger side decides, so that neither a filter nor the digests it screens outgrow a task.
+    buckets = max(1, -(-max(old.count(), new.count()) // keys_per_filter))
     hits = saved(_screened(new, saved(snapshot_filters(old, buckets), "fuse-filters"), buckets), "screened")
     known = old.join(hits, "digest", "left_semi").select("digest")
     repeated = saved(known.union(groups.where("n > 1").select("digest")).distinct(), "repeated-digests")

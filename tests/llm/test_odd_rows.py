@@ -181,6 +181,15 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.exact_duplicates(docs, none).count() == len(ROWS)
 
 
+def test_a_large_batch_is_screened_in_parts_against_a_small_snapshot(spark, monkeypatch):
+    used, build = [], exact_dedup.snapshot_filters
+    monkeypatch.setattr(exact_dedup, "snapshot_filters", lambda digests, buckets: used.append(buckets) or build(digests, buckets))
+    texts = spark.range(100).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    rows = exact_dedup.exact_duplicates(texts.where("doc_id < 3"), texts.selectExpr("doc_id + 100 AS doc_id", "text"), 10).collect()
+    assert used == [10]
+    assert {r.doc_id for r in rows if r.group_size == 2} == {0, 1, 2, 100, 101, 102} and len(rows) == 103
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 100, 50_000])
 def test_fuse_filters_know_all_their_keys(n):
     keys = np.random.default_rng(n).integers(0, 2**60, n).astype(np.uint64)
