@@ -34,9 +34,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: s
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    times = jobs.mix_documents(docs).groupBy("doc_id").agg(F.max("repeats").alias("mix_repeats"))
-    repeated = docs.join(times, "doc_id").where("mix_repeats > 0")
-    return repeated.withColumn("mix_repeats", F.explode(F.sequence(F.lit(1), "mix_repeats"))).select(docs.columns)
+    taken = jobs.mix_documents(docs, whole_rows=True).where("repeats > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

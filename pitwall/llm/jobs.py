@@ -37,9 +37,9 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, base_dir, "documents"), 16)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """The mix of all documents' sources at weights 3, 1, 2 and half as many words again."""
-    return mixing.mix(docs, F.array("source"), [3, 1, 2], share=1.5, repeats=2)
+    return mixing.mix(docs, F.array("source"), [3, 1, 2], share=1.5, repeats=2, whole_rows=whole_rows)
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:

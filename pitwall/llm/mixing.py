@@ -103,7 +103,8 @@ def route(patterns: list[tuple[tuple, int]], quotas: dict, repeats: int) -> list
     return taken
 
 
-def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, repeats: int = 2, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, repeats: int = 2, seed: int = 0,
+        whole_rows: bool = False) -> DataFrame:
     """How many words of every document a mix of the sources takes.
 
     ``sources`` is an array column: the sources a document belongs to; NULL is a source as any
@@ -115,8 +116,10 @@ def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, re
     Texts that are NULL or have no words have size 0 and are taken once, which costs nothing.
     The same rows give the same mix in any order. Rows that share doc_id and text are taken or
     left together only by chance. A source's words are within one document of its target.
+    With ``whole_rows``, ``row`` holds each document's own columns as well.
     """
-    sized = saved(docs.select("doc_id", word_count(F.col("text").cast("string")).alias("size"),
+    own = ["row"] if whole_rows else []
+    sized = saved(docs.select(*([F.struct("*").alias("row")] if whole_rows else []), "doc_id", word_count(F.col("text").cast("string")).alias("size"),
                               F.array_sort(F.array_distinct(sources)).alias("sources"),
                               F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")), "sizes")
     rows = sized.groupBy("sources").agg(F.sum("size").alias("words")).limit(MOST_PATTERNS + 1).collect()
@@ -150,5 +153,5 @@ def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, re
                              "ROWS UNBOUNDED PRECEDING) - size / 2 <= part AS more")
     outer = marked.where("edge is null or step <> edge").withColumn("more", F.expr("edge is not null and step < edge"))
     times = (F.col("whole") + F.col("more").cast("int")).alias("repeats")
-    return inner.union(outer).select("doc_id", "size", "sources", "source_size", "target", times,
+    return inner.union(outer).select(*own, "doc_id", "size", "sources", "source_size", "target", times,
                                      (F.col("size") * times).alias("taken"))
