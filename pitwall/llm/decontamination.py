@@ -1,8 +1,8 @@
 """Find passages of benchmark items in training documents with suffix arrays.
 
 Each task sorts the word suffixes of its documents, a few megabytes at a time, and finds every
-item's word windows in them by binary search. Overlapping windows join to the longest verbatim
-matches. Nothing is shuffled: the documents stay where they are read.
+item's word windows in them by binary search. Windows that follow each other in an item as in
+the document join to the longest verbatim matches. Nothing is shuffled: the documents stay where they are read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pitwall.llm.text import ALPHANUMERIC, chunks, text_bytes, word_hashes
 
 #: Words of all benchmark items together, which every task holds; more are refused.
 MOST_ITEM_WORDS = 20_000_000
-FIELDS = "n_words long, n_hit long, items array<string>, matches array<struct<start: long, words: long>>"
+FIELDS = "n_words long, n_hit long, items array<string>, matches array<struct<start: long, words: long, item: string>>"
 
 
 class SuffixArray:
@@ -67,43 +67,81 @@ class SuffixArray:
 
 
 class Items:
-    """The distinct word windows of benchmark items, by length, and the items that hold each."""
+    """The distinct word windows of benchmark items, by length, and where items hold each."""
 
     def __init__(self, ids: list, words: list[np.ndarray], window: int):
-        self.window, holders = window, {}
-        for item, own in zip(ids, words, strict=True):
-            length = min(window, len(own))
+        self.window, self.ids, holders = window, ids, {}
+        self.lengths = np.array([min(window, len(own)) for own in words], np.int64)
+        for item, (own, length) in enumerate(zip(words, self.lengths.tolist(), strict=True)):
             for at in range(len(own) - length + 1 if length else 0):
-                holders.setdefault(own[at:at + length].tobytes(), set()).add(item)
-        lengths = sorted({len(w) // 8 for w in holders})
-        self.by_length = [(np.frombuffer(b"".join(w for w in holders if len(w) == 8 * n), np.uint64).reshape(-1, n),
-                           [sorted(h) for w, h in holders.items() if len(w) == 8 * n]) for n in lengths]
-
-    def search(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, list[set]]:
-        """Which words of some documents lie in an occurrence, and each document's items.
-
-        ``firsts`` has each document's first word and the number of all words.
+                holders.setdefault(own[at:at + length].tobytes(), []).append((item, at))
+        self.by_length = []
+        for n in sorted({len(w) // 8 for w in holders}):
+            held = {w: h for w, h in holders.items() if len(w) == 8 * n}
+            self.by_length.append((np.frombuffer(b"".join(held), np.uint64).reshape(-1, n),
+                                   np.cumsum([0, *map(len, held.values())]), np.array([x for h in held.values() for x in h], np.int64)))
+
+    def search(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Which words of some documents lie in an occurrence, and each document's matches.
+
+        ``firsts`` has each document's first word and the number of all words. A match is its
+        first word, its number of words and the item's id.
         """
         n = len(firsts) - 1
         # A 0, which is no word's hash, parts the documents.
         gap = np.arange(n)
         line = np.insert(words, firsts[1:], np.uint64(0))
         starts = firsts[:-1] + gap
-        steps, items = np.zeros(len(line) + 1, np.int64), [set() for _ in range(n)]
+        steps, found = np.zeros(len(line) + 1, np.int64), [np.zeros((0, 3), np.int64)]
         array = SuffixArray(line, self.window)
-        for windows, holders in self.by_length:
-            for at, held in zip(array.find(windows), holders, strict=True):
+        for windows, bounds, places in self.by_length:
+            for i, at in enumerate(array.find(windows)):
                 if len(at):
                     np.add.at(steps, at, 1)
                     np.add.at(steps, at + windows.shape[1], -1)
-                    for doc in np.unique(np.searchsorted(starts, at, "right") - 1):
-                        items[doc].update(held)
-        return np.delete(np.cumsum(steps[:-1]) > 0, firsts[1:] + gap), items
+                    held = places[bounds[i]:bounds[i + 1]]
+                    found.append(np.column_stack([np.tile(held, (len(at), 1)), np.repeat(at, len(held))]))
+        return np.delete(np.cumsum(steps[:-1]) > 0, firsts[1:] + gap), self._longest(np.concatenate(found), starts)
+
+    def _longest(self, found: np.ndarray, starts: np.ndarray) -> list[list[tuple]]:
+        """Join windows that follow each other both in the item and in the document."""
+        matches: list[set] = [set() for _ in starts]
+        item, shift, at = found[:, 0], found[:, 2] - found[:, 1], found[:, 2]
+        order = np.lexsort((at, shift, item))
+        item, shift, at = item[order], shift[order], at[order]
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(at) != 1)])[:len(at)])
+        sizes = np.diff(np.append(new, len(at))) + self.lengths[item[new]] - 1
+        docs = np.searchsorted(starts, at[new], "right") - 1
+        for doc, start, size, own in zip(docs.tolist(), (at[new] - starts[docs]).tolist(), sizes.tolist(), item[new].tolist(), strict=True):
+            matches[doc].add((start, size, self.ids[own]))
+        return [sorted(m, key=lambda x: (x[0], x[1], x[2] or "")) for m in matches]
+
+
+def _marked(docs: DataFrame, rows: DataFrame, window: int) -> DataFrame:
+    """The documents beside FIELDS for the given benchmark rows."""
+    table = rows.toArrow().combine_chunks()
+    column = table.column("text").combine_chunks()
+    data, offsets = text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
+    hashes, firsts = word_hashes(data, offsets, ALPHANUMERIC)
+    items = docs.sparkSession.sparkContext.broadcast(
+        Items(table.column("item_id").to_pylist(), np.split(hashes, firsts[1:-1]) if len(firsts) > 1 else [], window))
 
+    def judge(texts: pa.Array) -> dict[str, pa.Array]:
+        data, offsets = text_bytes(texts)
+        n_words, n_hit, found, matches = [], [], [], []
+        for first, last in chunks(offsets):
+            words, firsts = word_hashes(data, offsets[first:last + 1], ALPHANUMERIC)
+            hit, held = items.value.search(words, firsts)
+            for own, places in zip(np.split(hit, firsts[1:-1]), held, strict=True):
+                n_words.append(len(own))
+                n_hit.append(int(own.sum()))
+                found.append(sorted({i for *_, i in places if i is not None}))
+                matches.append([{"start": a, "words": n, "item": i} for a, n, i in places])
+        kind = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("item", pa.string())])
+        return {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
+                "items": pa.array(found, pa.list_(pa.string())), "matches": pa.array(matches, pa.list_(kind))}
 
-def _runs(hit: np.ndarray) -> list[dict]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
-    return [{"start": int(a), "words": int(b - a)} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    return annotated(docs, judge, FIELDS)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -114,7 +152,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
 
     Returns ``row`` (the document's own columns), n_words, n_hit (words in a passage), items (the
     sorted ids, as text, of items with a passage in the document) and matches (the longest
-    stretches of such words: first word from 0, and number).
+    verbatim stretches of single items: first word from 0, number of words, and item).
 
     NULL and empty texts have no words. An item without an id marks words but is not listed.
     Items with equal ids count as one. Either table may be empty.
@@ -123,29 +161,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     size = rows.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
     if size > MOST_ITEM_WORDS:
         raise ValueError(f"the benchmark has {size} words; search for at most {MOST_ITEM_WORDS} at a time")
-    table = rows.toArrow().combine_chunks()
-    column = table.column("text").combine_chunks()
-    data, offsets = text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
-    hashes, firsts = word_hashes(data, offsets, ALPHANUMERIC)
-    items = docs.sparkSession.sparkContext.broadcast(
-        Items(table.column("item_id").to_pylist(), np.split(hashes, firsts[1:-1]) if len(firsts) > 1 else [], window))
-
-    def judge(texts: pa.Array) -> dict[str, pa.Array]:
-        data, offsets = text_bytes(texts)
-        n_words, n_hit, found, matches = [], [], [], []
-        for first, last in chunks(offsets):
-            words, firsts = word_hashes(data, offsets[first:last + 1], ALPHANUMERIC)
-            hit, held = items.value.search(words, firsts)
-            for own, ids in zip(np.split(hit, firsts[1:-1]), held, strict=True):
-                n_words.append(len(own))
-                n_hit.append(int(own.sum()))
-                found.append(sorted(i for i in ids if i is not None))
-                matches.append(_runs(own) if n_hit[-1] else [])
-        return {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
-                "items": pa.array(found, pa.list_(pa.string())),
-                "matches": pa.array(matches, pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64())])))}
-
-    return annotated(docs, judge, FIELDS)
+    return _marked(docs, rows, window)
 
 
 def contaminated(share: int = 20) -> Column:

@@ -118,13 +118,21 @@ def test_benchmark_matches(docs, none, spark):
                                   "item_id long, text string")
     rows = {r.row.doc_id: r for r in decontamination.benchmark_matches(docs, items, 3).collect()}
     assert (rows[1].n_words, rows[1].n_hit, rows[1]["items"]) == (11, 6, ["1"])
-    assert [tuple(m) for m in rows[1].matches] == [(2, 4), (9, 2)]
+    assert [tuple(m) for m in rows[1].matches] == [(2, 4, "1"), (9, 2, None)]
     assert (rows[8].n_hit, rows[2].n_words, rows[3].n_words) == (1, 0, 0)
     assert rows[5].row.n_words == 1
     assert all(r.n_hit == 0 for r in decontamination.benchmark_matches(docs, items.where("false")).collect())
     assert decontamination.benchmark_matches(none, items).count() == 0
 
 
+def test_matches_belong_to_single_items(docs, spark):
+    items = spark.createDataFrame([(1, "sat on the mat and"), (2, "and looked at the"), (3, "looked at the moon"), (4, "one two"),
+                                   (None, "cat sat on")], "item_id long, text string")
+    found = {r.row.doc_id: r for r in decontamination.benchmark_matches(docs, items, 3).where("row.doc_id = 1").collect()}[1]
+    assert [tuple(m) for m in found.matches] == [(1, 3, None), (2, 5, "1"), (6, 4, "2"), (7, 4, "3")]
+    assert (found.n_hit, found["items"]) == (10, ["1", "2", "3"])
+
+
 def test_languages(docs, none):
     model = language_id.language_profiles(docs)
     rows = {r.row.doc_id: r for r in language_id.identify_language(docs, model).collect()}
