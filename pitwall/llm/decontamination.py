@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import annotated
+from pitwall.llm.storage import annotated, saved
 from pitwall.llm.text import ALPHANUMERIC, chunks, text_bytes, word_hashes
 
-#: Words of all benchmark items together, which every task holds; more are refused.
+#: Words of benchmark items that a task holds at a time; larger benchmarks are searched in blocks.
 MOST_ITEM_WORDS = 20_000_000
 FIELDS = "n_words long, n_hit long, items array<string>, matches array<struct<start: long, words: long, item: string>>"
+#: The number of words in any of the matches, which are sorted by their first word.
+COVERED = """aggregate(matches, named_struct('n', 0L, 'upto', 0L), (a, m) -> named_struct(
+    'n', a.n + greatest(0L, m.start + m.words - greatest(a.upto, m.start)), 'upto', greatest(a.upto, m.start + m.words)), a -> a.n)"""
 
 
 class SuffixArray:
@@ -159,9 +162,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     """
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
-    if size > MOST_ITEM_WORDS:
-        raise ValueError(f"the benchmark has {size} words; search for at most {MOST_ITEM_WORDS} at a time")
-    return _marked(docs, rows, window)
+    blocks = max(1, -(-size // MOST_ITEM_WORDS))
+    if blocks == 1:
+        return _marked(docs, rows, window)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = saved(_marked(docs, rows.where(block == 0), window), "benchmark-matches")
+    for i in range(1, blocks):
+        again = _marked(found.select("*", F.col("row.text").alias("text")), rows.where(block == i), window)
+        found = saved(again.select(
+            "row.row", "n_words", F.array_sort(F.array_union("row.items", "items")).alias("items"),
+            F.array_sort(F.array_union("row.matches", "matches")).alias("matches"))
+            .select("row", "n_words", F.expr(COVERED).alias("n_hit"), "items", "matches"), "benchmark-matches")
+    return found
 
 
 def contaminated(share: int = 20) -> Column:

@@ -125,12 +125,15 @@ def test_benchmark_matches(docs, none, spark):
     assert decontamination.benchmark_matches(none, items).count() == 0
 
 
-def test_matches_belong_to_single_items(docs, spark):
+def test_matches_belong_to_single_items_however_large_the_benchmark(docs, spark, monkeypatch):
     items = spark.createDataFrame([(1, "sat on the mat and"), (2, "and looked at the"), (3, "looked at the moon"), (4, "one two"),
                                    (None, "cat sat on")], "item_id long, text string")
+    whole = sorted(map(str, decontamination.benchmark_matches(docs, items, 3).collect()))
     found = {r.row.doc_id: r for r in decontamination.benchmark_matches(docs, items, 3).where("row.doc_id = 1").collect()}[1]
     assert [tuple(m) for m in found.matches] == [(1, 3, None), (2, 5, "1"), (6, 4, "2"), (7, 4, "3")]
     assert (found.n_hit, found["items"]) == (10, ["1", "2", "3"])
+    monkeypatch.setattr(decontamination, "MOST_ITEM_WORDS", 7)
+    assert sorted(map(str, decontamination.benchmark_matches(docs, items, 3).collect())) == whole
 
 
 def test_languages(docs, none):
