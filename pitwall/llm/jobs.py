@@ -12,10 +12,12 @@ from pitwall.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    lexical_search,
     mixing,
     near_dedup,
     quality_model,
     sharding,
+    token_alignment,
     token_files,
     url_filter,
     warc,
@@ -26,6 +28,7 @@ from pitwall.llm.storage import shared_dir
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -113,3 +116,16 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_id.language_profiles(docs.where(~_held_out()))
     found = language_id.identify_language(docs.select("doc_id", "text"), model)
     return found.select("row.doc_id", "lang_pred", "score").select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def search_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item's words best."""
+    return lexical_search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), 20)
+
+
+def align_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, with a digest of the aligned groups."""
+    found = token_alignment.align_tokens(
+        _table(spark, base_dir, "documents"), *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECE_MODEL)),
+        groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
+    return found.withColumnRenamed("groups", "groups_sha256")
