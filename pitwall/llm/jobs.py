@@ -21,6 +21,7 @@ from pitwall.llm import (
     token_files,
     url_filter,
     warc,
+    word_model,
 )
 from pitwall.llm.storage import shared_dir
 
@@ -129,3 +130,10 @@ def align_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         _table(spark, base_dir, "documents"), *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECE_MODEL)),
         groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log probability of every document under the word pairs of nine tenths of them."""
+    learned = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 != 0, F.lit(True))
+    return word_model.score_texts(_table(spark, base_dir, "documents"), learned).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
