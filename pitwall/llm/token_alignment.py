@@ -191,7 +191,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, groups: Callable[[
                         ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("links", pa.binary())])
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     stored = F.transform("documents", lambda d: d.withField("groups", groups(d["groups"])))
-    blocks = saved(texts.mapInArrow(align, BLOCK).withColumn("documents", stored), "aligned-blocks")
+    blocks = saved(texts.mapInArrow(align, BLOCK).withColumn("documents", stored), "aligned-blocks", rows_per_file=4)
 
     own = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "pair"))
     own = own.select("block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.times").alias("times"))

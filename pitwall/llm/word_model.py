@@ -209,7 +209,7 @@ def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             .applyInArrow(count, "block long, shard int, counts binary, n_words long"))
 
 
-def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float = 4.0) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float = 100.0) -> DataFrame:
     """The log10 probability of every whole text under the n-grams of the texts marked as ``learned``.
 
     Tokens are the words between ASCII white space, ASCII capitals in lower case, and one end per
@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float =
     Without a learned text all words are equally unlikely. The table may be empty. Other columns are
     not read unless ``learned`` does.
     """
-    blocks = saved(_packed(docs, learned), "packed-texts")
+    blocks = saved(_packed(docs, learned), "packed-texts", rows_per_file=4)
     n_tokens, n_learned = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)), F.sum("n_learned")).first()
     counts = saved(_corpus_counts(blocks, order, max(1, -(-order * (n_tokens or 0) // SHARD_KEYS))), "n-gram-counts")
     n_words = counts.agg(F.sum("n_words")).first()[0] or 0

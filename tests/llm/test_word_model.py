@@ -61,7 +61,7 @@ def test_nothing_learned_and_nothing_to_score(spark):
 def test_whole_tables(spark, data_root, folder):
     docs = [tuple(r) for r in spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()]
     rows = [tuple(r) for r in jobs.score_documents(spark, f"{data_root}/{folder}").collect()]
-    expected = plain_scores([(doc, text, plain.crc(str(doc)) % 10 != 0) for doc, text in docs], 2, 4.0)
+    expected = plain_scores([(doc, text, plain.crc(str(doc)) % 10 != 0) for doc, text in docs], 2, 100.0)
     assert same([(r[0], not r[1], *r[2:]) for r in rows], expected)
     held_out = [r for r in rows if r[1]]
     assert sum(r[6] for r in held_out) > sum(r[5] for r in held_out)
