@@ -26,9 +26,9 @@ from pitwall.llm.storage import saved
 from pitwall.llm.text import SPACED, chunks, mixed, text_bytes, word_hashes
 
 #: Bytes of text in a block; a longer text is taken whole, by itself.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: N-grams of blocks that meet in a shard, about.
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 1_000_000
 #: Tokens that one lane of the automaton reads.
 LANE = 256
 #: The end of a text, which no word's hash equals; every text begins after one.
