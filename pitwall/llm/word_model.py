@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,13 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers with their lowest bytes first, then the next ones: the zeros of small numbers compress."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers, compressed with their lowest bytes first, then the next ones, which are mostly 0."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _numbers(planes: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(size, -1).T).view(kind)[:, 0]
 
 
 class Grams:
