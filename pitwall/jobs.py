@@ -226,6 +226,10 @@ def track_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return laps.track_position(_progress(_raw(spark, base_dir))[0])
 
 
+def lap_time_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    return laps.lap_time_delta(_progress(_raw(spark, base_dir))[0])
+
+
 # ----------------------------------------------------------------------------- data quality
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ Three shapes are needed:
 * ``nearest_by_join`` - a handful of probes per small group (sector boundaries, progress
   probes): join on the group key and take ``min_by`` of the gap; the work is
   probes x group rows, combined map-side.
-* ``nearest_by_sweep`` - every row of one side probes the other side inside a bounded
-  group (each sample of a lap against a reference lap): union both sides, order once and
-  carry the previous and next reference rows forward with ``last(ignorenulls)``. Linear in
-  the group size; no pairs are formed.
+* ``nearest_by_sweep`` - every row of one side probes the other side inside a group (each
+  sample of a lap against a reference lap): union both sides, order them within ranges of the
+  value and carry the previous and next reference rows forward, across ranges by a summary.
+  Linear in the rows; no pairs are formed and no task orders a whole group.
 """
 
 from __future__ import annotations
@@ -104,43 +104,55 @@ def nearest_by_join(probes: DataFrame, rows: DataFrame, keys: Sequence[str], pro
     return picked.select(*keys, *probe_id, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
+def neighbours(probes: DataFrame, refs: DataFrame, group: Sequence[str], value: str, payload: Sequence[str],
+               width: float) -> DataFrame:
+    """Every probe row with the references of its ``group`` next to it by ``value``.
+
+    Returns the probe columns, ``_below`` (the reference at or below the probe) and ``_above`` (the
+    one at or above), each as (v, r) with its value and its ``payload``, or NULL. References must be
+    distinct by group and value; rows with a NULL ``value`` take no part.
+
+    Rows are ordered within ranges of ``width`` only, however many a group holds. The last
+    reference before and the first one after each range that has probes are carried into it from
+    a summary of one row per range."""
+    group = list(group)
+    part = F.floor(F.col("_v") / F.lit(width)).cast("long").alias("_range")
+    r = refs.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"), F.struct(
+        F.col(value).alias("v"), F.struct(*payload).alias("r")).alias("_ref")).select("*", part)
+    p = probes.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"), F.struct(*probes.columns).alias("_probe"))
+    p = p.select("*", part)
+
+    ends = r.groupBy(*group, "_range").agg(F.min_by("_ref", "_v").alias("_first"), F.max_by("_ref", "_v").alias("_last"))
+    ranges = p.select(*group, "_range").distinct().withColumn("_wanted", F.lit(True)).join(ends, [*group, "_range"], "full")
+    order = Window.partitionBy(*group).orderBy("_range")
+    carried = ranges.select(
+        *group, "_range", "_wanted",
+        F.array(F.last("_last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                F.first("_first", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))).alias("_refs"))
+    carried = carried.filter("_wanted").select(*group, "_range", F.explode("_refs").alias("_ref")).filter("_ref is not null")
+
+    rows = (r.unionByName(carried.withColumn("_v", F.col("_ref.v")))
+            .unionByName(p, allowMissingColumns=True))
+    # References come before probes of the same value in both directions.
+    within, first = Window.partitionBy(*group, "_range"), F.col("_ref").isNotNull().desc()
+    swept = (rows.withColumn("_below", F.last("_ref", ignorenulls=True).over(within.orderBy(F.asc("_v"), first).rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_above", F.last("_ref", ignorenulls=True).over(within.orderBy(F.desc("_v"), first).rowsBetween(Window.unboundedPreceding, 0))))
+    return swept.filter(F.col("_probe").isNotNull()).select("_probe.*", "_below", "_above")
+
+
 def nearest_by_sweep(probes: DataFrame, refs: DataFrame, group: Sequence[str], value: str,
-                     ref_id: str, ref_payload: Sequence[str]) -> DataFrame:
+                     ref_id: str, ref_payload: Sequence[str], width: float = 0.01) -> DataFrame:
     """For every probe row, the reference row of the same ``group`` whose ``value`` is
     nearest; on equal distance the reference with the lowest ``ref_id`` wins.
 
     Probes and references with NULL ``value`` take no part. Returns the probe columns plus
-    ``ref_id`` and ``ref_payload``. The union is ordered once per group (value ascending,
-    references before probes) to carry the nearest reference at or below each probe, and
-    once descending for the nearest at or above."""
-    group = list(group)
-    ref_cols = [ref_id, *ref_payload]
-    r = refs.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"),
-                                                       F.struct(*ref_cols).alias("_ref"))
-    probe_cols = probes.columns
-    p = probes.filter(F.col(value).isNotNull()).withColumn("_probe", F.struct(*probe_cols))
-    rows = (r.withColumn("_probe", F.lit(None).cast(p.schema["_probe"].dataType))
-            .unionByName(p.select(*group, F.col(value).alias("_v"), "_probe")
-                         .withColumn("_ref", F.lit(None).cast(r.schema["_ref"].dataType))))
-    is_ref = F.col("_ref").isNotNull()
-    rid = F.col(f"_ref.{ref_id}")
-    # Within equal values the lowest-id reference must be the last one seen before a probe.
-    up = Window.partitionBy(*group).orderBy(F.col("_v").asc(), is_ref.desc(), rid.desc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*group).orderBy(F.col("_v").desc(), is_ref.desc(), rid.desc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    swept = (rows.withColumn("_below", F.last(F.when(is_ref, F.struct(F.col("_v").alias("v"), F.col("_ref").alias("r"))),
-                                              ignorenulls=True).over(up))
-             .withColumn("_above", F.last(F.when(is_ref, F.struct(F.col("_v").alias("v"), F.col("_ref").alias("r"))),
-                                          ignorenulls=True).over(down))
-             .filter(F.col("_probe").isNotNull()))
-    gap_below = F.col("_v") - F.col("_below.v")
-    gap_above = F.col("_above.v") - F.col("_v")
-    below_id, above_id = F.col("_below.r").getField(ref_id), F.col("_above.r").getField(ref_id)
-    pick_below = (F.col("_above").isNull()
-                  | (F.col("_below").isNotNull()
-                     & ((gap_below < gap_above) | ((gap_below == gap_above) & (below_id <= above_id)))))
-    best = F.when(pick_below, F.col("_below.r")).otherwise(F.col("_above.r"))
-    out = swept.select("_probe", best.alias("_best")).filter(F.col("_best").isNotNull())
-    return out.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
-                      *[F.col(f"_best.{c}").alias(c) for c in ref_cols])
+    ``ref_id`` and ``ref_payload``. Rows are ordered within ranges of ``width`` (``neighbours``)."""
+    group, cols = list(group), [ref_id, *ref_payload]
+    # Among references of equal value only the lowest id can win.
+    distinct = refs.groupBy(*group, value).agg(F.min_by(F.struct(*cols), F.col(ref_id)).alias("_r")).select(*group, value, "_r.*")
+    found = neighbours(probes, distinct, group, value, cols, width).filter("_below is not null or _above is not null")
+    below, above = F.col(value) - F.col("_below.v"), F.col("_above.v") - F.col(value)
+    lower_id = F.col("_below.r").getField(ref_id) <= F.col("_above.r").getField(ref_id)
+    nearer = F.col("_above").isNull() | (below < above) | ((below == above) & lower_id)
+    best = F.when(F.col("_below").isNotNull() & nearer, F.col("_below.r")).otherwise(F.col("_above.r"))
+    return found.withColumn("_best", best).select(*probes.columns, *(F.col(f"_best.{c}").alias(c) for c in cols))

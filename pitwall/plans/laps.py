@@ -2,8 +2,8 @@
 progress and sector traces, and lay drivers side by side.
 
 Every function covers all sessions and drivers at once. A *trace* is the telemetry of one
-(session_id, driver_number) fastest lap; traces are bounded by one lap's samples, so
-per-trace windows stay small however large the feeds grow.
+(session_id, driver_number) fastest lap. Traces are ordered in slices of time, and compared with
+each other in ranges of progress, so that no task holds a whole trace or session.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ from pitwall.functions import (
     upper_text,
 )
 from pitwall.operators.interval_join import DEFAULT_BUCKET_SECONDS, interval_join, time_bucket, window_buckets
-from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time
+from pitwall.operators.nearest import nearest_by_join, nearest_by_sweep, nearest_in_time, neighbours
 from pitwall.operators.sizing import stored
 from pitwall.plans.marts import LAP_KEY, dim_sessions, moving_samples
 
 TRACE_COLUMNS = ["session_id", "driver_number", "time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
 METRICS = {"SPEED": "speed", "THROTTLE": "throttle", "GEAR": "gear", "BRAKE": "brake"}
 PROGRESS_PROBES = (0.0, 0.25, 0.5, 0.75, 1.0)
+#: Seconds of a trace that a task orders at a time.
+SLICE_SECONDS = 10
+#: Share of a lap within which samples of a session's traces are ordered.
+PROGRESS_RANGE = 0.01
 
 
 # ----------------------------------------------------------------------------- lookups
@@ -148,27 +152,47 @@ def lap_progress(trace: DataFrame) -> DataFrame:
     distance to the previous sample, 0 for the first sample and where a coordinate of either
     sample is NULL. Progress is cumulative over total distance, NULL for a zero-length trace.
 
-    Exact copies of a sample (reloads) are collapsed into one row with a multiplicity before
-    the per-trace window, combined map-side, so however many copies a trace holds the
-    ordered pass sees each distinct sample once. Copies take consecutive indices afterwards:
-    the first keeps the step from the previous sample, the others have step 0 and the same
-    cumulative distance, exactly as if they had been ordered one after the other."""
+    Exact copies of a sample (reloads) are collapsed into one row with a multiplicity, combined
+    map-side. Copies take consecutive indices afterwards: the first keeps the step from the
+    previous sample, the others have step 0 and the same cumulative distance.
+
+    A trace is ordered in slices of ``SLICE_SECONDS``. Each slice's number of samples, distance and
+    end points make one summary row; running totals over those give what precedes each slice,
+    so that no task orders a whole trace."""
     cols = ["time", "x", "y", "speed", "rpm", "gear", "throttle", "brake"]
-    distinct = trace.groupBy(*LAP_KEY, *cols).agg(F.count("*").alias("_copies"))
-    w = Window.partitionBy(*LAP_KEY).orderBy(*[F.asc_nulls_last(c) for c in cols])
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*LAP_KEY)
-    d = (distinct
-         .withColumn("_first_idx", F.coalesce(F.sum("_copies").over(before), F.lit(0)).cast("long"))
-         .withColumn("_step", segment_distance(F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)))
-         .withColumn("cum_dist", F.sum("_step").over(running)))
-    d = d.withColumn("progress", F.try_divide(F.col("cum_dist"), F.max("cum_dist").over(whole)))
-    out = d.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-    return out.select(
-        "session_id", "driver_number", (F.col("_first_idx") + F.col("_copy")).alias("sample_idx"), "time", "x", "y",
-        "speed", "rpm", "gear", "throttle", "brake",
-        F.when(F.col("_copy") == 0, F.col("_step")).otherwise(F.lit(0.0)).alias("seg_dist"), "cum_dist", "progress")
+    part = [*LAP_KEY, "_slice"]
+    # Samples without a time come last.
+    slices = F.coalesce(time_bucket(F.col("time"), SLICE_SECONDS), F.lit(2**62))
+    distinct = trace.groupBy(*LAP_KEY, *cols).agg(F.count("*").alias("_copies")).withColumn("_slice", slices)
+    w = Window.partitionBy(*part).orderBy(*[F.asc_nulls_last(c) for c in cols])
+    sliced = stored(distinct
+                    .withColumn("_idx", F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_copies"))
+                    .withColumn("_step", segment_distance(F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)))
+                    .withColumn("_dist", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    point = F.struct("x", "y")
+    ends = sliced.groupBy(*part).agg(
+        F.sum("_copies").alias("_n"), F.max("_dist").alias("_length"),
+        F.min_by(point, "_idx").alias("_first"), F.max_by(point, "_idx").alias("_last"))
+    order = Window.partitionBy(*LAP_KEY).orderBy("_slice")
+    before, last = order.rowsBetween(Window.unboundedPreceding, -1), F.lag("_last").over(order)
+    following = F.lead("_first").over(order)
+    # What leads from a slice into the next one counts towards the next one's start.
+    onward = F.col("_length") + segment_distance(following["x"] - F.col("_last.x"), following["y"] - F.col("_last.y"))
+    ends = (ends.withColumn("_entry", segment_distance(F.col("_first.x") - last["x"], F.col("_first.y") - last["y"]))
+            .withColumn("_onward", onward)
+            .withColumn("_n_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .withColumn("_before", F.coalesce(F.sum("_onward").over(before), F.lit(0.0)))
+            .withColumn("_total", F.max(F.col("_before") + F.col("_length")).over(Window.partitionBy(*LAP_KEY)))
+            .select(*part, "_entry", "_n_before", "_before", "_total"))
+
+    rows = sliced.join(ends, part).withColumn("cum_dist", F.col("_before") + F.col("_dist")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    step = F.when(F.col("_idx") == 0, F.col("_entry")).otherwise(F.col("_step"))
+    return rows.select(
+        "session_id", "driver_number", (F.col("_n_before") + F.col("_idx") + F.col("_copy")).alias("sample_idx"), "time", "x", "y",
+        "speed", "rpm", "gear", "throttle", "brake", F.when(F.col("_copy") == 0, step).otherwise(F.lit(0.0)).alias("seg_dist"),
+        "cum_dist", F.try_divide("cum_dist", "_total").alias("progress"))
 
 
 def sector_boundaries(progress: DataFrame, fastest: DataFrame) -> DataFrame:
@@ -273,11 +297,33 @@ def track_position(progress: DataFrame, ref_driver: int = 81) -> DataFrame:
             .agg(F.min_by(F.struct(F.col("sample_idx").alias("ref_sample_idx"), F.col("x").alias("ref_x"),
                                    F.col("y").alias("ref_y")), F.col("sample_idx")).alias("_r"))
             .select("session_id", "progress", "_r.ref_sample_idx", "_r.ref_x", "_r.ref_y"))
-    nearest = nearest_by_sweep(values, refs, ["session_id"], "progress", "ref_sample_idx", ["ref_x", "ref_y"])
+    nearest = nearest_by_sweep(values, refs, ["session_id"], "progress", "ref_sample_idx", ["ref_x", "ref_y"], PROGRESS_RANGE)
     out = probes.join(nearest, ["session_id", "progress"], "inner")
     return out.select("session_id", "driver_number", "sample_idx", "ref_sample_idx", "ref_x", "ref_y")
 
 
+def lap_time_delta(progress: DataFrame, ref_driver: int = 81) -> DataFrame:
+    """Seconds gained (below 0) or lost against the reference driver at every point of each trace.
+
+    At a sample's share of the lap, the reference driver's time since the start of their own trace is
+    that of their sample with exactly this share (the first of several), or lies on the line between
+    their last sample before and their first one after it. Sessions without a reference trace
+    and samples without progress give no rows."""
+    starts = progress.groupBy(*LAP_KEY).agg(F.min("time").alias("_start"))
+    timed = progress.filter(F.col("progress").isNotNull()).join(starts, LAP_KEY).select(
+        *LAP_KEY, "sample_idx", "progress", (F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("time")) / 1_000_000).alias("elapsed"))
+    refs = timed.filter(F.col("driver_number") == F.lit(ref_driver)).groupBy("session_id", "progress").agg(
+        F.min_by("elapsed", "sample_idx").alias("first"), F.max_by("elapsed", "sample_idx").alias("last"))
+    found = neighbours(timed.select("session_id", "progress").distinct(), refs, ["session_id"], "progress", ["first", "last"], PROGRESS_RANGE)
+    below, above = F.col("_below"), F.col("_above")
+    share = (F.col("progress") - below["v"]) / (above["v"] - below["v"])
+    at = F.when(below["v"] == F.col("progress"), below["r"]["first"]).otherwise(
+        below["r"]["last"] + (above["r"]["first"] - below["r"]["last"]) * share)
+    found = found.select("session_id", "progress", at.alias("ref_elapsed")).filter(F.col("ref_elapsed").isNotNull())
+    return timed.join(found, ["session_id", "progress"]).select(
+        *LAP_KEY, "sample_idx", "progress", "elapsed", "ref_elapsed", (F.col("elapsed") - F.col("ref_elapsed")).alias("delta"))
+
+
 def nearest_by_time(laps: DataFrame, location: DataFrame) -> DataFrame:
     """For each lap start, the position sample of the same session and driver nearest in time
     in either direction (the later on a tie; among rows at that time the smallest x, then y,

@@ -165,6 +165,27 @@ ranked AS (
 SELECT session_id, driver_number, sample_idx, ref_sample_idx, ref_x, ref_y FROM ranked WHERE k = 1
 """
 
+LAP_TIME_DELTA = f"""
+WITH timed AS (
+  SELECT session_id, driver_number, sample_idx, progress,
+         date_diff('microsecond', min(time) OVER (PARTITION BY session_id, driver_number), time) / 1000000 AS elapsed
+  FROM ({LAP_PROGRESS})
+), refs AS (
+  SELECT session_id, progress AS p, arg_min(elapsed, sample_idx) AS early, arg_max(elapsed, sample_idx) AS late
+  FROM timed WHERE driver_number = 81 AND progress IS NOT NULL GROUP BY ALL
+), around AS (
+  SELECT t.session_id, t.driver_number, t.sample_idx, t.progress, t.elapsed,
+         max(r) FILTER (r.p <= t.progress) AS lo, min(r) FILTER (r.p > t.progress) AS hi
+  FROM timed t JOIN (SELECT session_id, {{'p': p, 'early': early, 'late': late}} AS r FROM refs) r USING (session_id)
+  WHERE t.progress IS NOT NULL GROUP BY ALL
+), found AS (
+  SELECT *, CASE WHEN lo.p = progress THEN lo.early
+                 ELSE lo.late + (hi.early - lo.late) * (progress - lo.p) / (hi.p - lo.p) END AS ref_elapsed
+  FROM around
+)
+SELECT session_id, driver_number, sample_idx, progress, elapsed, ref_elapsed, elapsed - ref_elapsed AS delta FROM found
+"""
+
 NEAREST_BY_TIME = """
 WITH probes AS (
   SELECT DISTINCT session_key, driver_number, lap_number, date_start FROM lap_times WHERE date_start IS NOT NULL

@@ -1,7 +1,10 @@
 """Hand-made edge cases of the lap analysis."""
 
 import datetime as dt
+import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import laps, marts
@@ -176,3 +179,48 @@ def test_nearest_lap_start_sample(spark):
     # Lap 1: +9 s and +11 s tie; the later wins, smallest x then y (NULL last) among its rows.
     # Lap 2 is far from everything; the nearest is +300 s. Driver 81 has no samples: no row.
     assert got == {1: (at(11), 1_000_000, 7.0, 1.0), 2: (at(300), -200_000_000, 1.0, 1.0)}
+
+
+def plain_progress(points):
+    """(sample_idx, seg_dist, cum_dist, progress) of one trace of (seconds, x, y), step by step."""
+    rows, total, before = [], 0.0, None
+    for i, (_, x, y) in enumerate(sorted(points, key=lambda p: (p[0], *((c is None, c or 0) for c in p[1:])))):
+        step = 0.0 if before is None or None in (x, y, *before) else math.hypot(x - before[0], y - before[1])
+        total, before = total + step, (x, y)
+        rows.append((i, step, total))
+    return [(i, step, dist, dist / total if total else None) for i, step, dist in rows]
+
+
+def test_a_dense_trace_equals_a_plain_calculation(spark):
+    rng = random.Random(3)
+    points = [(rng.randrange(0, 90_000) / 1000, rng.choice([None, *range(9)]), rng.randrange(9)) for _ in range(3000)]
+    points += [(t + 200.0, 4, 4) for t in range(30)] + points[:50]  # a stop, and a part loaded twice
+    rows = [(1, 4, at(t), None if x is None else float(x), float(y), 100, 10000, 5, 50, 0) for t, x, y in points]
+    got = laps.lap_progress(spark.createDataFrame(rows, TRACE_SCHEMA)).orderBy("sample_idx").collect()
+    expected = plain_progress(points)
+    assert [r.sample_idx for r in got] == [e[0] for e in expected]
+    for r, (_, step, dist, progress) in zip(got, expected, strict=True):
+        assert (r.seg_dist, r.cum_dist, r.progress) == pytest.approx((step, dist, progress))
+    assert got[-1].progress == 1.0
+    # Samples at a standstill have exactly equal progress, whatever slice they lie in.
+    assert all(a.progress == b.progress for a, b in zip(got, got[1:], strict=False) if b.seg_dist == 0)
+
+
+def test_no_task_orders_a_whole_trace(spark):
+    wide = laps.lap_progress(trace(spark, [(i, 0) for i in range(100)]))
+    sweep = laps.track_position(wide.withColumn("driver_number", F.lit(81)))
+    for frame in (wide, sweep):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        # Windows over whole traces or sessions see the summaries of slices and ranges only.
+        assert all("_slice" in line or "_range" in line or "_total" in line for line in plan.splitlines() if " Window [" in f" {line.strip(' :+-')}")
+
+
+def test_time_lost_against_a_reference_lap(spark):
+    schema = "session_id long, driver_number long, sample_idx long, time timestamp_ntz, progress double"
+    rows = [(1, 81, 0, at(0), 0.0), (1, 81, 1, at(10), 0.5), (1, 81, 2, at(14), 0.5), (1, 81, 3, at(20), 1.0),
+            (1, 4, 0, at(100), 0.0), (1, 4, 1, at(106), 0.25), (1, 4, 2, at(111), 0.5), (1, 4, 3, at(118), 0.75), (1, 4, 4, at(121), 1.0),
+            (1, 5, 0, at(0), None), (2, 4, 0, at(0), 0.0)]
+    got = {(r.driver_number, r.sample_idx): (r.elapsed, r.ref_elapsed, r.delta)
+           for r in laps.lap_time_delta(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(81, 0): (0, 0, 0), (81, 1): (10, 10, 0), (81, 2): (14, 10, 4), (81, 3): (20, 20, 0), (4, 0): (0, 0, 0),
+                   (4, 1): (6, 5, 1), (4, 2): (11, 10, 1), (4, 3): (18, 17, 1), (4, 4): (21, 20, 1)}

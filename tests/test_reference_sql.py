@@ -50,6 +50,7 @@ CASES = {
     "metric_time_series": laps_sql.METRIC_TIME_SERIES,
     "row_at_progress": laps_sql.ROW_AT_PROGRESS,
     "track_position": laps_sql.TRACK_POSITION,
+    "lap_time_delta": laps_sql.LAP_TIME_DELTA,
     "check_not_null": quality_sql.CHECK_NOT_NULL,
     "check_unique": quality_sql.CHECK_UNIQUE,
     "check_unique_combination": quality_sql.CHECK_UNIQUE_COMBINATION,
