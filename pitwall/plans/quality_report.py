@@ -148,21 +148,32 @@ STAGED_NAMES = {"session_key": "session_id", "meeting_key": "meeting_id", "date"
 
 
 def _count_checks(df: DataFrame, checks: list[tuple[Check, str]]) -> DataFrame:
-    """not_null, expression and accepted_values checks evaluated in one aggregate over ``df``.
+    """not_null and expression checks evaluated in one aggregate over ``df``.
 
     Each entry pairs a check with the column (or expression) it reads in ``df``."""
     exprs = []
     for i, (c, target) in enumerate(checks):
         if c.kind == "not_null":
             e = F.count_if(F.col(target).isNull())
-        elif c.kind == "expression":
+        else:
             bad = ~F.expr(target)
             e = F.count_if(F.expr(c.where) & bad if c.where else bad)
-        else:
-            col = F.col(target)
-            e = F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(c.values)), col))
         exprs.append(e.cast("long").alias(f"c{i}"))
-    agg = df.agg(*exprs)
+    return _stacked(df.agg(*exprs), checks)
+
+
+def _rejected_values(df: DataFrame, checks: list[tuple[Check, str]]) -> DataFrame:
+    """accepted_values checks: the number of distinct values outside each accepted set.
+
+    Only rejected values leave the scan, each once per task."""
+    found = F.array(*[F.struct(F.lit(i).alias("i"), F.when(~F.col(target).isin(list(c.values)), F.col(target)).cast("string").alias("value"))
+                      for i, (c, target) in enumerate(checks)])
+    values = df.select(F.inline(F.filter(found, lambda v: v["value"].isNotNull()))).distinct()
+    return _stacked(values.agg(*[F.count_if(F.col("i") == i).alias(f"c{i}") for i in range(len(checks))]), checks)
+
+
+def _stacked(agg: DataFrame, checks: list[tuple[Check, str]]) -> DataFrame:
+    """One row per check from one row with the columns c0, c1, ..."""
     stacked = F.array(*[F.struct(F.lit(c.obj).alias("object"), F.lit(c.kind).alias("check"),
                                  F.lit(c.target).alias("target"), F.col(f"c{i}").alias("failures"))
                         for i, (c, _) in enumerate(checks)])
@@ -190,7 +201,12 @@ def quality_report(raw, marts: dict[str, DataFrame], concurrent_jobs: int = 8) -
             passes.setdefault(staged_of_raw[c.obj], []).append((c, STAGED_NAMES.get(c.target, c.target)))
         else:
             passes.setdefault(c.obj, []).append((c, c.target))
-    parts = [_count_checks(objects[source], checks) for source, checks in passes.items()]
+    parts = []
+    for source, checks in passes.items():
+        sets = [x for x in checks if x[0].kind == "accepted_values"]
+        parts.append(_count_checks(objects[source], [x for x in checks if x not in sets]))
+        if sets:
+            parts.append(_rejected_values(objects[source], sets))
 
     by_object: dict[str, list[Check]] = {}
     for c in DECLARED_CHECKS:

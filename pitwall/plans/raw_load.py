@@ -1,29 +1,26 @@
 """Load landed API files of completed units into the eight raw tables.
 
-Only files under a prefix with a completion record are read; each row is stamped with its
-unit's completion time as ``time_loaded``. Fields outside the declared raw schema are
-dropped and absent ones are NULL. ``fp3_result`` has no endpoint and is supplied by the
-caller.
+Only units with a completion record are loaded, each once: a later load reads the folders of
+units completed since and appends their rows. Each row is stamped with its unit's completion
+time as ``time_loaded``. Fields outside the declared raw schema are dropped and absent ones are
+NULL. ``fp3_result`` has no endpoint and is supplied by the caller.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.plans.ingest import read_endpoint
+from pitwall.operators.sizing import stored
+from pitwall.plans.ingest import DIMENSION_ENDPOINTS, read_endpoint
 from pitwall.sources.schemas import ENDPOINT_TABLES, RAW_SCHEMAS
 
 
-
-def _prefix():
-    """Unit folder prefix (``endpoint=.../``) of the file a row was read from."""
-    return F.regexp_extract(F.col("_metadata.file_path"), r"(endpoint=[^/]+/.*/)[^/]+$", 1)
-
-
 def _durations(text: str) -> list:
     """duration_q1..q3 from the landed duration text: an array of up to three times, or one
     time (which goes to q1)."""
@@ -36,25 +33,22 @@ def _durations(text: str) -> list:
             F.when(is_array, F.try_element_at(arr, F.lit(3)))]
 
 
-def _completions(manifest: DataFrame, latest_only: bool) -> DataFrame:
-    done = manifest.filter(F.col("status") == "complete").select(
-        "prefix", "endpoint", "session_key", "driver_number", F.col("completed_at").alias("time_loaded"))
-    if latest_only:
-        newest = Window.partitionBy("endpoint", "session_key", "driver_number")
-        done = done.withColumn("_newest", F.max("time_loaded").over(newest)).filter(
-            F.col("time_loaded") == F.col("_newest")).drop("_newest")
-    return done.select("prefix", "time_loaded").distinct()
+UNIT_FOLDER = ["year", "ingestion_week", "session_key"]
 
 
-def load_endpoint(spark: SparkSession, landing_root: str, endpoint: str, completions: DataFrame) -> DataFrame | None:
-    """Rows of one endpoint's completed units in its raw table's declared schema."""
+def load_endpoint(spark: SparkSession, landing_root: str, endpoint: str, completed: DataFrame,
+                  weeks: Sequence[str]) -> DataFrame | None:
+    """Rows of one endpoint's ``completed`` units, which landed in the given ingestion weeks, in
+    its raw table's declared schema. Only those weeks' folders are read."""
     landed = read_endpoint(spark, landing_root, endpoint)
     if landed is None:
         return None
     table = ENDPOINT_TABLES[endpoint]
     schema = RAW_SCHEMAS[table]
-    rows = landed.withColumn("_prefix", _prefix()).join(
-        completions.withColumnRenamed("prefix", "_prefix"), "_prefix", "inner")
+    # Folder names are the keys: the few units prune the folders before any file is opened.
+    keys = [*UNIT_FOLDER, *(["driver_number"] if endpoint not in DIMENSION_ENDPOINTS else [])]
+    units = completed.filter(F.col("endpoint") == endpoint).select(*keys, "time_loaded").distinct()
+    rows = landed.filter(F.col("ingestion_week").isin(*weeks)).join(units, keys)
     present = set(rows.columns)
     extra = {}
     if table == "session_result":
@@ -73,27 +67,57 @@ def load_endpoint(spark: SparkSession, landing_root: str, endpoint: str, complet
     return rows.select(*cols)
 
 
+def _read(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    schema = RAW_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, table)).select(*schema.names)
+
+
+def _loaded(spark: SparkSession, path: str) -> DataFrame:
+    """(prefix, load_id) of the units loaded so far."""
+    schema = "prefix string, load_id long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def raw_load(spark: SparkSession, landing_root: str, manifest: DataFrame, out_dir: str,
              fp3_result: DataFrame | None = None, latest_only: bool = False) -> dict[str, DataFrame]:
-    """Write the raw tables under ``out_dir/<table>`` and return them as read back.
-
-    With ``latest_only`` only the newest completed load of each unit is kept."""
-    completions = _completions(manifest, latest_only)
-    tables = {}
+    """Bring the raw tables under ``out_dir/<table>`` up to date and return them as read back.
+
+    Units completed since the last load are added; ``out_dir/loaded_units`` lists what is loaded.
+    Each load writes partitions of its own number before it is listed there, so one that was
+    stopped is replaced by the next, never added to. ``fp3_result`` replaces the table of that name.
+
+    With ``latest_only`` the returned tables hold only the newest completed load of each unit."""
+    log = os.path.join(out_dir, "loaded_units")
+    loaded, done = _loaded(spark, log), manifest.filter(F.col("status") == "complete").withColumnRenamed("completed_at", "time_loaded")
+    new = stored(done.join(loaded, "prefix", "left_anti"))
+    load_id = (loaded.agg(F.max("load_id")).first()[0] or 0) + 1
+    weeks = {r["endpoint"]: r["weeks"] for r in new.groupBy("endpoint").agg(F.collect_set("ingestion_week").alias("weeks")).collect()}
     for endpoint, table in ENDPOINT_TABLES.items():
-        df = load_endpoint(spark, landing_root, endpoint, completions)
-        if df is None:
-            df = spark.createDataFrame([], RAW_SCHEMAS[table])
-        tables[table] = df
+        rows = load_endpoint(spark, landing_root, endpoint, new, weeks[endpoint]) if endpoint in weeks else None
+        if rows is None and load_id > 1:
+            continue
+        rows = spark.createDataFrame([], RAW_SCHEMAS[table]) if rows is None else rows
+        (rows.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").partitionBy("load_id")
+         .option("partitionOverwriteMode", "dynamic").parquet(os.path.join(out_dir, table)))
+    if weeks:
+        new.select("prefix", F.lit(load_id).cast("long").alias("load_id")).write.mode("append").parquet(log)
+
     fp3_schema = RAW_SCHEMAS["fp3_result"]
-    tables["fp3_result"] = (fp3_result.select(*[F.col(f.name).cast(f.dataType) for f in fp3_schema.fields])
-                            if fp3_result is not None else spark.createDataFrame([], fp3_schema))
-    out = {}
-    for table, df in tables.items():
-        path = os.path.join(out_dir, table)
-        df.write.mode("overwrite").parquet(path)
-        out[table] = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
-    return out
+    fp3 = (fp3_result.select(*[F.col(f.name).cast(f.dataType) for f in fp3_schema.fields])
+           if fp3_result is not None else spark.createDataFrame([], fp3_schema))
+    fp3.write.mode("overwrite").parquet(os.path.join(out_dir, "fp3_result"))
+    tables = {table: _read(spark, out_dir, table) for table in [*ENDPOINT_TABLES.values(), "fp3_result"]}
+    if latest_only:
+        newest = done.groupBy("endpoint", "session_key", "driver_number").agg(F.max("time_loaded").alias("time_loaded"))
+        for endpoint, table in ENDPOINT_TABLES.items():
+            keys = ["session_key", *(["driver_number"] if endpoint not in DIMENSION_ENDPOINTS else []), "time_loaded"]
+            tables[table] = tables[table].join(newest.filter(F.col("endpoint") == endpoint).select(*keys), keys, "left_semi")
+    return tables
 
 
 def load_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -30,31 +30,27 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Validate, parse and append one micro-batch of responses."""
-    batch = batch.persist()
+    parsed = []
     try:
-        checked_parts = []
         for endpoint, schema in ENDPOINT_SCHEMAS.items():
             records, accepted, reason = parsed_body(F.col("body"), schema)
-            part = batch.filter(F.col("endpoint") == endpoint)
-            status_ok = F.col("status_code") == 200
-            checked = part.select("*", records.alias("_records"),
-                                  F.when(~status_ok, F.concat(F.lit("HTTP "), F.col("status_code").cast("string")))
-                                  .when(~accepted, reason).alias("error"))
-            checked_parts.append(checked.withColumn("records", F.size("_records").cast("long")).drop("_records"))
-            good = checked.filter(F.col("error").isNull())
-            rows = good.select(*KEYS, F.explode("_records").alias("_r")).select(
+            error = F.when(F.col("status_code") != 200, F.concat(F.lit("HTTP "), F.col("status_code").cast("string"))).when(~accepted, reason)
+            # Kept with its records, so that no body is parsed again for the counts and rejects.
+            checked = batch.filter(F.col("endpoint") == endpoint).select("*", records.alias("_records"), error.alias("error")).persist()
+            parsed.append(checked)
+            rows = checked.filter(F.col("error").isNull()).select(*KEYS, F.explode("_records").alias("_r")).select(
                 *[F.col(k).alias(f"_{k}") for k in KEYS], *naive_timestamps(F.col("_r"), schema))
             _overwrite_batch(rows, os.path.join(root, "records", f"endpoint={endpoint}"), batch_id)
-        checked = reduce(lambda a, b: a.unionByName(b), checked_parts)
-        known = list(ENDPOINT_SCHEMAS)
-        unknown = batch.filter(~F.col("endpoint").isin(known) | F.col("endpoint").isNull()).withColumn(
+        checked = reduce(lambda a, b: a.unionByName(b), [c.withColumn("records", F.size("_records").cast("long")).drop("_records") for c in parsed])
+        unknown = batch.filter(~F.col("endpoint").isin(*ENDPOINT_SCHEMAS) | F.col("endpoint").isNull()).withColumn(
             "error", F.lit("unknown endpoint"))
         rejected = checked.filter(F.col("error").isNotNull()).drop("records").unionByName(unknown)
         _overwrite_batch(rejected, os.path.join(root, "quarantine"), batch_id)
         landed = checked.filter(F.col("error").isNull()).select(*KEYS, "records")
         _overwrite_batch(landed, os.path.join(root, "landed"), batch_id)
     finally:
-        batch.unpersist()
+        for checked in parsed:
+            checked.unpersist()
 
 
 def start_landing_stream(responses_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -69,4 +65,4 @@ def start_landing_stream(responses_stream: DataFrame, root: str, checkpoint: str
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per accepted response with the number of records appended."""
     schema = "endpoint string, session_key long, driver_number long, response_id long, records long"
-    return spark.read.schema(schema).parquet(os.path.join(root, "landed"))
+    return spark.read.schema(schema).parquet(os.path.join(root, "landed")).select(*KEYS, "records")
