@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.sizing import stored
-from pitwall.plans import build, ingest, laps, marts, pace, quality, staging
+from pitwall.plans import build, coverage, ingest, laps, marts, pace, quality, staging
 from pitwall.plans import quality_report as quality_reporting
 from pitwall.plans import raw_load as raw_loading
 from pitwall.session import work_dir
@@ -279,6 +279,21 @@ def stint_degradation(spark: SparkSession, base_dir: str) -> DataFrame:
     return pace.stint_degradation(raw.stints, raw.laps)
 
 
+def race_lap_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return pace.race_lap_chart(raw.laps, raw.sessions)
+
+
+def season_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return pace.season_head_to_head(raw.laps, raw.sessions)
+
+
+def telemetry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return coverage.telemetry_coverage(raw.laps, raw.car, raw.location)
+
+
 # ----------------------------------------------------------------------------- ingestion
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import add_seconds, epoch_micros, upper_text
+from pitwall.plans.marts import timed_sessions
+
 DRIVER = ["session_key", "driver_number"]
 
 
@@ -14,7 +17,7 @@ def newest_load(table: DataFrame) -> DataFrame:
     return table.join(newest, DRIVER).where(F.col("time_loaded").eqNullSafe(F.col("_newest"))).drop("_newest").distinct()
 
 
-def _timed(column: str) -> Column:
+def finite_time(column: str) -> Column:
     """The column where it is a finite time above 0, else NULL."""
     c = F.col(column)
     return F.when((c > 0) & ~F.isnan(c) & (c < float("inf")), c)
@@ -23,7 +26,7 @@ def _timed(column: str) -> Column:
 def session_pace(laps: DataFrame) -> DataFrame:
     """Median, interquartile range and best of each driver's timed laps in a session, and how far
     the best is from the session's fastest lap."""
-    timed = newest_load(laps).withColumn("t", _timed("lap_duration")).where("t is not null")
+    timed = newest_load(laps).withColumn("t", finite_time("lap_duration")).where("t is not null")
     paces = timed.groupBy(*DRIVER).agg(
         F.count("*").alias("timed_laps"), F.percentile("t", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias("q"),
         F.min("t").alias("best_duration"))
@@ -39,7 +42,7 @@ def sector_best(laps: DataFrame) -> DataFrame:
     lap they would add up to."""
     sectors = [f"best_sector_{i}" for i in (1, 2, 3)]
     best = newest_load(laps).groupBy(*DRIVER).agg(
-        *(F.min(_timed(f"duration_sector_{i}")).alias(name) for i, name in enumerate(sectors, 1)))
+        *(F.min(finite_time(f"duration_sector_{i}")).alias(name) for i, name in enumerate(sectors, 1)))
     return best.select(F.col("session_key").alias("session_id"), "driver_number", *sectors,
                        (F.col(sectors[0]) + F.col(sectors[1]) + F.col(sectors[2])).alias("theoretical_best"))
 
@@ -48,7 +51,7 @@ def stint_degradation(stints: DataFrame, laps: DataFrame) -> DataFrame:
     """Seconds a lap that each tyre stint loses with every lap of tyre age: the least-squares
     slope over the laps strictly inside its lap range."""
     stint = newest_load(stints)
-    timed = newest_load(laps).select(*DRIVER, "lap_number", _timed("lap_duration").alias("t")).where("t is not null")
+    timed = newest_load(laps).select(*DRIVER, "lap_number", finite_time("lap_duration").alias("t")).where("t is not null")
     inside = stint.join(timed, DRIVER).where("lap_start < lap_number and lap_number < lap_end").withColumn(
         "age", F.col("tyre_age_at_start") + F.col("lap_number") - F.col("lap_start")).where("age is not null")
     rows = stint.select(*DRIVER, "stint_number", "compound", F.struct(*stint.columns).alias("stint"))
@@ -58,3 +61,37 @@ def stint_degradation(stints: DataFrame, laps: DataFrame) -> DataFrame:
     return rows.join(fits, F.col("stint").eqNullSafe(F.col("of")), "left").select(
         F.col("session_key").alias("session_id"), "driver_number", "stint_number", "compound",
         F.coalesce("laps", F.lit(0)).cast("long").alias("laps"), "slope")
+
+
+def race_lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Position of every driver at the end of each lap of a race or sprint, with the seconds behind
+    the leader and behind the latest car that ended the lap strictly earlier.
+
+    A lap without a time ends where the driver's next one starts. Equal ends share a position."""
+    races = sessions.filter(F.trim(upper_text("session_type")).isin("RACE", "SPRINT")).select("session_key").distinct()
+    ends = newest_load(laps).join(races, "session_key", "left_semi").groupBy(*DRIVER, "lap_number").agg(
+        F.min(add_seconds("date_start", finite_time("lap_duration"))).alias("timed_end"), F.min("date_start").alias("start"))
+    following = ends.select(*DRIVER, (F.col("lap_number") - 1).alias("lap_number"), F.col("start").alias("next_start"))
+    chart = ends.join(following, [*DRIVER, "lap_number"], "left").withColumn("lap_end", F.coalesce("timed_end", "next_start"))
+    # One lap of a session is as many rows as it has drivers.
+    lap, at = Window.partitionBy("session_key", "lap_number", F.col("lap_end").isNull()), epoch_micros("lap_end")
+    earlier = F.max(at).over(lap.orderBy(at).rangeBetween(Window.unboundedPreceding, -1))
+    return chart.select(
+        F.col("session_key").alias("session_id"), "driver_number", "lap_number", "lap_end",
+        F.when(F.col("lap_end").isNotNull(), F.rank().over(lap.orderBy(at))).cast("long").alias("position"),
+        ((at - F.min(at).over(lap)) / 1_000_000).alias("gap_to_leader"), ((at - earlier) / 1_000_000).alias("interval"))
+
+
+def season_head_to_head(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For every two drivers and type of practice or qualifying session: the sessions in which both
+    set a time, how often each was faster, and the median of the second one's best lap minus the
+    first one's."""
+    types = timed_sessions(sessions).select(F.col("session_id").alias("session_key"), F.trim("session_type").alias("session_type")).distinct()
+    best = newest_load(laps).groupBy(*DRIVER).agg(F.min(finite_time("lap_duration")).alias("best")).filter("best is not null")
+    a, b = (best.select("session_key", F.col("driver_number").alias(f"driver_{x}"), F.col("best").alias(f"best_{x}")) for x in "ab")
+    # Pairs are formed within a session, among its few drivers.
+    pairs = a.join(b, "session_key").filter("driver_a < driver_b").join(types, "session_key")
+    return pairs.groupBy("session_type", "driver_a", "driver_b").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("best_a") < F.col("best_b")).alias("a_faster"),
+        F.count_if(F.col("best_b") < F.col("best_a")).alias("b_faster"),
+        F.round(F.median(F.col("best_b") - F.col("best_a")), 6).alias("median_gap"))

@@ -37,3 +37,34 @@ SELECT session_key AS session_id, driver_number, stint_number, compound, count(a
   CASE WHEN count(DISTINCT age) > 1 THEN round(regr_slope(lap_duration, age), 6) END AS slope
 FROM stints LEFT JOIN inside USING (stint) GROUP BY stint, session_key, driver_number, stint_number, compound
 """
+
+RACE_LAP_CHART = f"""
+WITH laps AS (
+  SELECT session_key, driver_number, lap_number, min(date_start) AS start,
+    min(date_start + to_microseconds(CAST(round(lap_duration * 1000000) AS BIGINT))) FILTER (lap_duration > 0 AND isfinite(lap_duration)) AS timed
+  FROM {_newest('lap_times')}
+  WHERE session_key IN (SELECT session_key FROM race_sessions WHERE trim(upper(session_type)) IN ('RACE', 'SPRINT')) GROUP BY ALL
+), ends AS (
+  SELECT l.session_key, l.driver_number, l.lap_number, coalesce(l.timed, n.start) AS lap_end FROM laps l LEFT JOIN laps n
+    ON n.session_key = l.session_key AND n.driver_number = l.driver_number AND n.lap_number = l.lap_number + 1
+)
+SELECT e.session_key AS session_id, e.driver_number, e.lap_number, e.lap_end,
+  CASE WHEN e.lap_end IS NOT NULL THEN 1 + count(o.lap_end) END AS position,
+  CASE WHEN e.lap_end IS NOT NULL THEN coalesce(date_diff('microsecond', min(o.lap_end), e.lap_end) / 1000000, 0) END AS gap_to_leader,
+  date_diff('microsecond', max(o.lap_end), e.lap_end) / 1000000 AS interval
+FROM ends e LEFT JOIN ends o ON o.session_key = e.session_key AND o.lap_number = e.lap_number AND o.lap_end < e.lap_end
+GROUP BY e.session_key, e.driver_number, e.lap_number, e.lap_end
+"""
+
+SEASON_HEAD_TO_HEAD = f"""
+WITH best AS (
+  SELECT session_key, driver_number, min(lap_duration) AS best FROM {_newest('lap_times')}
+  WHERE lap_duration > 0 AND isfinite(lap_duration) GROUP BY ALL
+), types AS (
+  SELECT DISTINCT session_key, trim(upper(session_type)) AS session_type FROM race_sessions
+  WHERE upper(session_type) LIKE '%QUALIFYING%' OR upper(session_type) LIKE '%PRACTICE%'
+)
+SELECT session_type, a.driver_number AS driver_a, b.driver_number AS driver_b, count(*) AS sessions,
+  count_if(a.best < b.best) AS a_faster, count_if(b.best < a.best) AS b_faster, round(median(b.best - a.best), 6) AS median_gap
+FROM types JOIN best a USING (session_key) JOIN best b USING (session_key) WHERE a.driver_number < b.driver_number GROUP BY ALL
+"""

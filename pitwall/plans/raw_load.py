@@ -40,15 +40,15 @@ def load_endpoint(spark: SparkSession, landing_root: str, endpoint: str, complet
                   weeks: Sequence[str]) -> DataFrame | None:
     """Rows of one endpoint's ``completed`` units, which landed in the given ingestion weeks, in
     its raw table's declared schema. Only those weeks' folders are read."""
-    landed = read_endpoint(spark, landing_root, endpoint)
+    landed = read_endpoint(spark, landing_root, endpoint, ("*", "{" + ",".join(weeks) + "}"))
     if landed is None:
         return None
     table = ENDPOINT_TABLES[endpoint]
     schema = RAW_SCHEMAS[table]
-    # Folder names are the keys: the few units prune the folders before any file is opened.
+    # The keys are folder names, so the few units also prune folders within their weeks.
     keys = [*UNIT_FOLDER, *(["driver_number"] if endpoint not in DIMENSION_ENDPOINTS else [])]
     units = completed.filter(F.col("endpoint") == endpoint).select(*keys, "time_loaded").distinct()
-    rows = landed.filter(F.col("ingestion_week").isin(*weeks)).join(units, keys)
+    rows = landed.join(units, keys)
     present = set(rows.columns)
     extra = {}
     if table == "session_result":

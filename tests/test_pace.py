@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from pitwall.plans import pace
-from tests.helpers import T0, Tables, lap, stint
+from pitwall.plans import coverage, pace
+from tests.helpers import T0, Tables, at, car, lap, loc, session, stint
 
 LATER = T0 + dt.timedelta(days=9)
 
@@ -34,3 +34,32 @@ def test_sector_best(raw):
 def test_stint_degradation(raw):
     rows = {(r.driver_number, r.stint_number): (r.laps, r.slope) for r in pace.stint_degradation(raw["stint"], raw["laps"]).collect()}
     assert rows == {(4, 1): (3, 2.0), (4, 2): (0, None), (81, 1): (1, None)}
+
+
+def test_race_lap_chart(spark):
+    laps = [lap(1, d, 1, t) for d, t in ((4, 90.0), (81, 90.0), (16, 91.5), (1, None), (5, None))]
+    laps += [lap(1, 1, 2, 80.0, start=92.0), lap(1, 4, 1, 50.0, time_loaded=T0), lap(1, 16, 1, 91.5), lap(2, 4, 1, 90.0)]
+    raw = Tables(spark, laps=laps, sessions=[session(1, " race "), session(1, "Race"), session(2)])
+    rows = {(r.driver_number, r.lap_number): tuple(r)[4:] for r in pace.race_lap_chart(raw["laps"], raw["sessions"]).collect()}
+    assert rows == {(4, 1): (1, 0.0, None), (81, 1): (1, 0.0, None), (16, 1): (3, 1.5, 1.5), (1, 1): (4, 2.0, 0.5),
+                    (5, 1): (None, None, None), (1, 2): (1, 0.0, None)}
+
+
+def test_season_head_to_head(spark):
+    laps = [lap(k, d, 1, t) for k, d, t in ((1, 4, 90.0), (1, 81, 91.0), (2, 4, 90.0), (2, 81, 90.0), (3, 4, 90.0), (3, 81, 89.5), (1, 16, None))]
+    laps += [lap(1, 4, 2, 70.0, time_loaded=T0), lap(4, 4, 1, 90.0), lap(4, 81, 1, 95.0)]
+    sessions = [session(1), session(1), session(2, "practice "), session(3, "Qualifying"), session(4, "Race")]
+    raw = Tables(spark, laps=laps, sessions=sessions)
+    rows = sorted(map(tuple, pace.season_head_to_head(raw["laps"], raw["sessions"]).collect()))
+    assert rows == [("PRACTICE", 4, 81, 2, 1, 0, 0.5), ("QUALIFYING", 4, 81, 1, 0, 1, -0.5)]
+
+
+def test_telemetry_coverage(spark):
+    seconds = [0, 1, 59, 61, 200, 200.5]
+    cars = [car(1, 4, at(s), 0 if s == 1 else 100) for s in seconds] + [car(1, 4, at(0), None, time_loaded=LATER), car(1, 81, at(5), None)]
+    places = [loc(9, 4, at(0), 1, 1), loc(1, 4, at(1), 1, 1), loc(1, 4, at(59), 1, None), loc(1, 81, at(61), 1, 1)]
+    laps = [lap(1, 4, 1, 61.0), lap(1, 4, 2, 100.0, start=61.5), lap(1, 4, 3, None, start=170), lap(1, 4, 4, 5.0, start=300),
+            lap(1, 4, 4, 5.0, start=196, time_loaded=LATER), lap(2, 4, 1, 90.0)]
+    raw = Tables(spark, laps=laps, car_telemetry=cars, car_location=places)
+    rows = sorted(map(tuple, coverage.telemetry_coverage(raw["laps"], raw["car_telemetry"], raw["car_location"]).collect()))
+    assert rows == [(1, 4, 6, 5, 3, 139.0, 3, 1), (1, 81, 1, 0, 0, None, 0, 0), (2, 4, 0, 0, 0, None, 1, 1)]

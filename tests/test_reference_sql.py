@@ -6,11 +6,14 @@ import os
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import ingest_sql, laps_sql, marts_sql, pace_sql, quality_sql, staging_sql
+from pitwall.plans import coverage_sql, ingest_sql, laps_sql, marts_sql, pace_sql, quality_sql, staging_sql
 from tests.oracle import assert_matches_sql
 
 CASES = {
     "session_pace": pace_sql.SESSION_PACE,
+    "race_lap_chart": pace_sql.RACE_LAP_CHART,
+    "season_head_to_head": pace_sql.SEASON_HEAD_TO_HEAD,
+    "telemetry_coverage": coverage_sql.TELEMETRY_COVERAGE,
     "sector_best": pace_sql.SECTOR_BEST,
     "stint_degradation": pace_sql.STINT_DEGRADATION,
     "stg_sessions": staging_sql.STG_SESSIONS,
