@@ -15,6 +15,11 @@ many bands without being similar enough, and all pairs of them would be too many
 holds more than one component, its members are therefore bucketed anew by their rarest
 shingles, and a pair is formed only where the shingles' positions in the order of rarity leave
 enough of both sets to reach the threshold. This loses no pair that reaches it.
+
+Before that, documents around a common centre are sorted by what sets them apart from it, in
+several random orders, and compared with the next few. Two of them can hardly be similar without
+sharing such a difference, so these few comparisons join nearly all copies of a text into one
+component, within which no further pairs are formed.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -37,6 +42,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE = 1.0004, 20.0
 #: A pair is dropped unread if its sketches are exp(14) times likelier below the threshold.
 DOUBT = 14.0
+#: Orders in which documents around a centre are sorted, and how many of the next ones each meets.
+ORDERS, NEXT = 16, 3
 #: Counters of shingle frequencies. They only set the order of rarity, which any size keeps exact.
 COUNTERS = 1 << 20
 
@@ -193,6 +200,32 @@ def _stars(buckets: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
 
 
+def _neighbours(buckets: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Pairs (a, b) of documents that differ from the centre they share by the same shingles.
+
+    Each document goes by its smallest centre. In each order, those with the same first difference
+    are sorted by the next ones; a document is paired with up to NEXT that follow."""
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, centres = (batch.column(c).to_numpy() for c in ("a", "b"))
+            for node, centre, x, y in zip(nodes, centres, _sets(batch.column("text_a"), k), _sets(batch.column("text_b"), k), strict=True):
+                apart = np.setxor1d(x, y, assume_unique=True)
+                if len(apart):
+                    first = [np.sort(apart * np.uint64(f))[:4].view(np.int64) for f in _FACTORS[:ORDERS].tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(ORDERS, node)), pa.array(np.full(ORDERS, centre)), pa.array(np.arange(ORDERS)),
+                         pa.array([f[0] for f in first]), pa.array([f.tolist() for f in first], pa.list_(pa.int64()))],
+                        ["node", "centre", "turn", "first", "differences"])
+
+    centres = buckets.groupBy(F.col("node").alias("a")).agg(F.min("centre.node").alias("b")).where("a <> b")
+    sorted_by = _with_texts(centres, texts).mapInArrow(differences, "node long, centre long, turn long, first long, differences array<long>")
+    order = Window.partitionBy("centre", "turn", "first").orderBy("differences", "node")
+    following = F.array(*(F.lead("node", i).over(order) for i in range(1, NEXT + 1)))
+    pairs = sorted_by.select(F.col("node").alias("a"), following.alias("next")).select("a", F.explode("next").alias("b")).where("b is not null")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose k-word shingle sets have a Jaccard similarity of percent / 100.
 
@@ -232,6 +265,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     unsettled = texts.join(_apart(buckets, labels).select("node").distinct(), "node", "left_semi")
     buckets = _apart(saved(_rarest(unsettled, k, percent), "rarest-shingles"), labels)
     labels = compare(_stars(buckets), labels)
+    labels = compare(_neighbours(_apart(buckets, labels), texts, k), labels)
     rest = _apart(buckets, labels)
     x, y = rest.alias("x"), rest.where("few").alias("y")
     across = (x.join(y, "band").where("x.label != y.label and (y.size, y.node) < (x.size, x.node)")

@@ -25,6 +25,7 @@ from pitwall.llm import (
 )
 from pitwall.llm.components import connected_components
 from pitwall.llm.storage import shared_dir
+from tests.llm import plain
 
 LONG = " ".join(f"word{i % 977} and{i}" for i in range(60_000))
 ROWS = [(1, "The cat sat on the mat and looked at the moon", "en", "a"), (2, None, None, None), (3, "", "en", "a"),
@@ -216,3 +217,25 @@ def test_urls(spark):
     assert [(r.rule, r.verdict) for r in sorted(rows.collect())] == [
         (None, "allow"), (None, "allow"), (None, "block"), (None, "allow"), (None, "block"), (None, "allow"),
         ("example.com/en/", "block"), ("www.example.com/en/", "allow"), (None, "allow"), ("net/fr/", "block")]
+
+
+def test_pairs_grow_with_the_copies_of_a_text_not_with_their_square(spark, monkeypatch):
+    compared, likely = [], near_dedup._likely
+
+    def counted(pairs, nodes, percent):
+        compared[-1] += pairs.count()
+        return likely(pairs, nodes, percent)
+
+    monkeypatch.setattr(near_dedup, "_likely", counted)
+    chance = np.random.default_rng(5)
+    for n in (300, 600):
+        compared.append(0)
+        texts = {}
+        for i in range(n):  # a made-up text with two words changed in each copy
+            words = [f"w{j}" for j in range(100)]
+            for j in chance.choice(100, 2, replace=False):
+                words[j] = f"x{i}y{j}"
+            texts[i] = " ".join(words)
+        rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, 80).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 4, 80)
+    assert compared[1] < 3 * compared[0] and compared[1] < 60_000
