@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pitwall.llm.storage import saved
 from pitwall.llm.text import mixed
 
+#: Slots of repeated digests, which bound the table of them that every task holds.
+SLOTS = 1 << 20
+
 
 class FuseFilter:
     """A static 3-wise binary fuse filter with 8-bit fingerprints of distinct 64-bit keys."""
@@ -120,8 +123,10 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame, keys_per_filter: int
     repeated = saved(known.union(groups.where("n > 1").select("digest")).distinct(), "repeated-digests")
 
     # Equal digests are compared by their bytes; rows whose texts differ after all are regrouped by text.
-    several = (texts.join(repeated, "digest", "left_semi").groupBy("digest", "text").agg(F.lit(1).alias("one"))
-               .groupBy("digest").count().where("count > 1").select("digest"))
+    # Only texts whose digest shares a slot with a repeated one are moved, each once per task.
+    slot = F.pmod(F.xxhash64("digest"), F.lit(SLOTS)).alias("slot")
+    moved = texts.select("digest", "text", slot).join(F.broadcast(repeated.select(slot).distinct()), "slot", "left_semi")
+    several = moved.groupBy("digest", "text").agg(F.lit(1).alias("one")).groupBy("digest").count().where("count > 1").select("digest")
     several = saved(several, "digest-clashes")
     if not several.isEmpty():
         clash = texts.join(several, "digest", "left_semi")
