@@ -123,6 +123,8 @@ def read_warc(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(
                     [_parsed(data[r["offset"] - start:r["offset"] - start + r["length"]]) for r in span], schema)
 
-    ordered = index.select("path", "offset", "length").repartition("path").sortWithinPartitions("path", "offset")
+    # The index is small, but what it points to is not: a given number keeps its partitions apart.
+    archives = max(1, index.select("path").distinct().count())
+    ordered = index.select("path", "offset", "length").repartition(archives, "path").sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                     "refers_to long, html string")
