@@ -77,10 +77,11 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
                         decontamination.contaminated().alias("contaminated"))
 
 
-def tokenize(docs: DataFrame) -> DataFrame:
-    """Write documents as token files with two bytes an id and read them back."""
+def tokenize(docs: DataFrame, copies: str | None = None) -> DataFrame:
+    """Write documents as token files with two bytes an id and read them back; ``copies`` names the
+    column that says how often each is written."""
     parts = token_files.write_token_files(docs, shared_dir(docs.sparkSession, "token-files"),
-                                          os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=2, width=2)
+                                          os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=2, width=2, copies=copies)
     return token_files.read_token_files(parts, width=2)
 
 

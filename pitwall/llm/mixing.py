@@ -116,12 +116,15 @@ def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, re
     Texts that are NULL or have no words have size 0 and are taken once, which costs nothing.
     The same rows give the same mix in any order. Rows that share doc_id and text are taken or
     left together only by chance. A source's words are within one document of its target.
-    With ``whole_rows``, ``row`` holds each document's own columns as well.
+    With ``whole_rows``, ``row`` holds each document's own columns as well; ``docs`` is read again
+    for them, and has to hold the same rows then.
     """
     own = ["row"] if whole_rows else []
-    sized = saved(docs.select(*([F.struct("*").alias("row")] if whole_rows else []), "doc_id", word_count(F.col("text").cast("string")).alias("size"),
-                              F.array_sort(F.array_distinct(sources)).alias("sources"),
-                              F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")), "sizes")
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    drawn = docs.select(F.struct("*").alias("row"), "doc_id", F.array_sort(F.array_distinct(sources)).alias("sources"), draw.alias("draw"),
+                        F.floor(F.pmod(draw, F.lit(2**40)) / 2**40 * STEPS).alias("step"))
+    size = word_count(F.col("row.text").cast("string"))
+    sized = saved(drawn.select("doc_id", size.alias("size"), "sources", "draw", "step"), "sizes")
     rows = sized.groupBy("sources").agg(F.sum("size").alias("words")).limit(MOST_PATTERNS + 1).collect()
     if len(rows) > MOST_PATTERNS:
         raise ValueError(f"more than {MOST_PATTERNS} combinations of sources; mix by coarser sources")
@@ -142,16 +145,17 @@ def mix(docs: DataFrame, sources: Column, weights: list[float], share: float, re
         "sources array<string>, whole int, part double, source_size long, target double")
     # ``part`` words are taken once more: whole steps of the seeded order, then the documents of
     # one step in which the sum comes nearest.
-    sized = sized.withColumn("step", F.floor(F.pmod("draw", F.lit(2**40)) / 2**40 * STEPS))
     steps = (sized.groupBy("sources", "step").agg(F.sum("size").alias("words"))
              .selectExpr("sources", "step", "sum(words) OVER (PARTITION BY sources ORDER BY step) - words AS before", "words"))
     edges = (steps.join(F.broadcast(plan), "sources").where("before <= part and part < before + words")
              .select("sources", F.col("step").alias("edge"), "before"))
-    marked = sized.join(F.broadcast(plan), "sources").join(F.broadcast(edges), "sources", "left")
-    inner = marked.where("step = edge")
+    marked = (drawn if whole_rows else sized).join(F.broadcast(plan), "sources").join(F.broadcast(edges), "sources", "left")
+    inner, outer = marked.where("step = edge"), marked.where("edge is null or step <> edge")
+    if whole_rows:
+        inner, outer = inner.withColumn("size", size), outer.withColumn("size", size)
     inner = inner.selectExpr("*", "before + sum(size) OVER (PARTITION BY sources ORDER BY draw, doc_id, size "
                              "ROWS UNBOUNDED PRECEDING) - size / 2 <= part AS more")
-    outer = marked.where("edge is null or step <> edge").withColumn("more", F.expr("edge is not null and step < edge"))
+    outer = outer.withColumn("more", F.expr("edge is not null and step < edge"))
     times = (F.col("whole") + F.col("more").cast("int")).alias("repeats")
-    return inner.union(outer).select(*own, "doc_id", "size", "sources", "source_size", "target", times,
+    return inner.unionByName(outer).select(*own, "doc_id", "size", "sources", "source_size", "target", times,
                                      (F.col("size") * times).alias("taken"))

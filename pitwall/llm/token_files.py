@@ -17,6 +17,7 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark import TaskContext
@@ -30,8 +31,8 @@ from pitwall.llm.text import chunks, text_bytes
 #: A byte-level BPE tokenizer never joins what stands before such a space to what follows.
 CUT = regex.compile(r"(?<=\S) (?=\S)")
 WIDE_GAP = regex.compile(r"\s\s")
-#: Encoded pieces that a worker remembers before it starts anew.
-MOST_PIECES = 1_000_000
+#: Encoded pieces that a worker remembers before it starts anew, and bytes of their texts and ids.
+MOST_PIECES, MOST_BYTES = 1_000_000, 100 << 20
 #: Bytes of text that are encoded at a time; a longer text is taken whole, by itself.
 TEXT_BYTES = 1 << 20
 NO_ID = -2**63
@@ -46,6 +47,7 @@ class PieceEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.held = 0
         # Spark runs a task on every core already; threads of the tokenizer would only wait.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
@@ -73,11 +75,13 @@ class PieceEncoder(dict):
             self.update(zip(inner, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
         for piece in [p for p in pieces if p not in self]:
             self[piece] = self._ids(piece).tobytes()
+        self.held += sum(len(p) + len(self[p]) for p in pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of whole texts; their new pieces are encoded together."""
-        if len(self) > MOST_PIECES:
+        if len(self) > MOST_PIECES or self.held > MOST_BYTES:
             self.clear()
+            self.held = 0
         ids, new = [], []
         for text in texts:
             if self.special and self.special.search(text):
@@ -99,16 +103,36 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, width: int = 4) -> DataFrame:
+def runs_of_copies(docs: DataFrame) -> DataFrame:
+    """doc_id, text and copies: rows that repeat the one before them are counted, not kept."""
+
+    def same(column: pa.Array) -> np.ndarray:
+        a, b = column[1:], column[:-1]
+        return pc.or_(pc.equal(a, b).fill_null(False), pc.and_(a.is_null(), b.is_null())).to_numpy(zero_copy_only=False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                first = np.flatnonzero(np.concatenate([[True], ~(same(batch.column("doc_id")) & same(batch.column("text")))]))
+                yield batch.take(pa.array(first)).append_column("copies", pa.array(np.diff(np.append(first, batch.num_rows))))
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, text string, copies long")
+
+
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, width: int = 4, copies: str | None = None) -> DataFrame:
     """Encode whole texts and write them in ascending doc_id order below ``folder``.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file on every machine,
-    ``end_id`` closes each document, ``width`` is the bytes of an id (2 or 4). Returns the table
-    of parts: part, path, documents, tokens and base.
+    ``end_id`` closes each document, ``width`` is the bytes of an id (2 or 4). A tokenizer with
+    ids that need more is refused. ``copies`` names a column that says how often each document is
+    written. Returns the table of parts: part, path, documents, tokens and base.
 
     NULL and empty texts have only the end id. Rows with equal doc_ids follow each other; NULL
     ids come first. Files of tasks that failed or ran twice are never listed.
     """
+    if max(end_id, *_encoder(tokenizer).tokenizer.get_vocab().values()) >= 256 ** width:
+        raise ValueError(f"the tokenizer has ids that do not fit into {width} bytes")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, encoder = None, _encoder(tokenizer)
         end, offsets, ids = np.array([end_id], "<u4").tobytes(), [0], []
@@ -120,11 +144,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 files = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("tokens", "offsets", "ids")]
             for first, last in chunks(text_bytes(batch.column("text"))[1], TEXT_BYTES):
                 part = batch.slice(first, last - first)
-                for data in encoder.encode([t or "" for t in part.column("text").to_pylist()]):
-                    data += end
-                    offsets.append(offsets[-1] + len(data) // 4)
-                    files[0].write(np.frombuffer(data, "<u4").astype(f"<u{width}").tobytes())
-                ids.append(part.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8"))
+                times = part.column("copies").to_numpy()
+                for data, n in zip(encoder.encode([t or "" for t in part.column("text").to_pylist()]), times.tolist(), strict=True):
+                    tokens = np.frombuffer(data + end, "<u4").astype(f"<u{width}").tobytes()
+                    for _ in range(n):
+                        offsets.append(offsets[-1] + len(tokens) // width)
+                        files[0].write(tokens)
+                ids.append(np.repeat(part.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8"), times))
         if files:
             files[1].write(np.array(offsets, "<u8").tobytes())
             files[2].write(np.concatenate(ids).tobytes())
@@ -133,7 +159,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": f"{folder}/{name}",
                                                "documents": len(offsets) - 1, "tokens": offsets[-1]}])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                          (F.col(copies).cast("long") if copies else F.lit(1).cast("long")).alias("copies"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.hash("text"))
     parts = saved(ordered.mapInArrow(write, "part long, path string, documents long, tokens long"), "token-parts")
     return parts.selectExpr("*", "sum(tokens) OVER (ORDER BY part) - tokens AS base")
