@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import decontamination, jobs, language_id, near_dedup
 from pitwall.llm.storage import saved
+from pitwall.llm.token_files import runs_of_copies
 
 
 def with_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without any letters."""
-    found = language_id.identify_language(docs, language_id.language_profiles(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    """Drop documents in which no language can be recognised: those without any letters. The others
+    get the recognised language where they name none."""
+    found = language_id.identify_language(docs, language_id.language_profiles(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Write the mix as token files; one row per document with its place in them."""
-    return jobs.tokenize(docs)
+    """Write the mix as token files; one row per document with its place in them. A document that
+    the mix repeats is moved and encoded once."""
+    return jobs.tokenize(runs_of_copies(docs), copies="copies")
 
 
 STAGES = [("language identification", with_language), ("near-duplicate removal", without_near_duplicates),
