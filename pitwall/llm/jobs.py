@@ -60,8 +60,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document against text that is labelled as good and not toxic; words
     that mark toxic documents count against it as well."""
     labels = _table(spark, base_dir, "labels")
-    found = quality_model.judge_quality(_table(spark, base_dir, "documents"), trusted_documents(labels), labels.where("toxic = 1"))
-    return found.drop("telling", "telling_limit")
+    return quality_model.judge_quality(_table(spark, base_dir, "documents"), trusted_documents(labels), labels.where("toxic = 1"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

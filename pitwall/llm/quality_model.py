@@ -107,7 +107,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | Non
     highest limits.
 
     Returns doc_id, lang, perplexity (per word), limit, telling (the highest log ratio of rejected
-    to trusted documents with one of its words), telling_limit and kept. Texts without words, NULL
+    to trusted documents with one of its words), telling_limit, fluent and clean (whether each value
+    is within its limit) and kept (both are). Texts without words, NULL
     included, have no values and are kept; so is everything if no document is trusted. Without
     rejected documents only the perplexity counts. NULL counts as a language. Other columns are
     not read.
@@ -129,6 +130,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | Non
               .agg(*(F.percentile_approx(c, quantile, 10_000).alias(f"own_{c}") for c in ("perplexity", "telling"))))
     highest = limits.agg(*(F.max(f"own_{c}").alias(f"highest_{c}") for c in ("perplexity", "telling")))
     limit, telling_limit = (F.coalesce(f"own_{c}", f"highest_{c}") for c in ("perplexity", "telling"))
-    kept = F.coalesce(F.col("perplexity") <= limit, F.lit(True)) & F.coalesce(F.col("telling") <= telling_limit, F.lit(True))
+    fluent, clean = F.coalesce(F.col("perplexity") <= limit, F.lit(True)), F.coalesce(F.col("telling") <= telling_limit, F.lit(True))
     return (scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").join(F.broadcast(highest))
-            .select("doc_id", "lang", "perplexity", limit.alias("limit"), "telling", telling_limit.alias("telling_limit"), kept.alias("kept")))
+            .select("doc_id", "lang", "perplexity", limit.alias("limit"), "telling", telling_limit.alias("telling_limit"),
+                    fluent.alias("fluent"), clean.alias("clean"), (fluent & clean).alias("kept")))
