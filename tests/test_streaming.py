@@ -46,6 +46,22 @@ def test_fastest_lap_stream_restarts_to_the_batch_answer(spark, sf0001):
     assert rows(fastest_lap.read_result(spark, out)) == rows(expected)
 
 
+def test_readers_find_a_whole_result_after_a_stop_and_old_versions_go(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(fastest_lap, "KEPT_VERSIONS", 1)
+    run = tempfile.mkdtemp(prefix="stream-versions-")
+    inbox, out = os.path.join(run, "inbox"), os.path.join(run, "out")
+    os.makedirs(inbox)
+    raw = RawTables(spark, sf0001)
+    for i, where in enumerate(["lap_number > 5", "lap_number <= 5 OR lap_number IS NULL"]):
+        copy_rows(sf0001, "lap_times", inbox, f"lap_times-{i}.parquet", where)
+    laps = spark.readStream.schema(raw.laps.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    fastest_lap.start_fastest_lap_stream(laps, raw.sessions, raw.stints, out, os.path.join(run, "cp")).awaitTermination()
+    assert len(os.listdir(f"{out}/versions")) == len(os.listdir(f"{out}/published")) == 1
+    # A version whose writing stopped half-way is not published.
+    os.makedirs(f"{out}/versions/99999999999999999999-half")
+    assert rows(fastest_lap.read_result(spark, out)) == rows(marts.fastest_lap(raw.laps, raw.sessions, raw.stints))
+
+
 def test_telemetry_stream_restarts_without_loss_or_repeats(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-telemetry-")
     inbox = os.path.join(run, "inbox")
