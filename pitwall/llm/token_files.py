@@ -72,10 +72,11 @@ class PieceEncoder(dict):
         at = np.searchsorted(bytes_read, ends)
         if len(inner) and at[-1] < len(ids) and (bytes_read[at] == ends).all():
             data, stops = ids.tobytes(), (4 * at + 4).tolist()
+            self.held += int(ends[-1]) + len(data)
             self.update(zip(inner, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
         for piece in [p for p in pieces if p not in self]:
-            self[piece] = self._ids(piece).tobytes()
-        self.held += sum(len(p) + len(self[p]) for p in pieces)
+            self[piece] = ids = self._ids(piece).tobytes()
+            self.held += len(piece) + len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of whole texts; their new pieces are encoded together."""
