@@ -8,19 +8,21 @@ highest cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import annotated
+from pitwall.llm.storage import saved
 from pitwall.llm.text import chunks, mixed, text_bytes
 
 DIMENSIONS = 1024
-#: Languages that a model may have; their profiles go to every task.
+#: Languages whose profiles go to every task at a time; more of them take further passes.
 MOST_LANGUAGES = 1000
 UNKNOWN = "und"
 _BITS = np.uint64(21)
@@ -93,11 +95,11 @@ def _parts(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, [t or "" for t in column[first:last].to_pylist()]
 
 
-def language_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages in ``lang`` and their profiles, of length 1, learned from ``text``.
+def language_profiles(labelled: DataFrame) -> DataFrame:
+    """(lang, profile): the languages in ``lang`` and their profiles, learned from ``text``.
 
     Rows without a language or letters teach nothing. Triples are counted by language over all
-    rows; only those counts are gathered to make the profiles.
+    rows. Each task bundles the triples that it holds, and the bundles of a language are added up.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,45 +115,71 @@ def language_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                          pa.array(triples[at % len(triples)].astype(np.int64)), pa.array(n[at].astype(np.int64))],
                         ["lang", "triple", "n"])
 
-    def bundle(group: pa.Table) -> pa.Table:
-        triples, n = (group.column(c).to_numpy() for c in ("triple", "n"))
-        total = np.zeros(DIMENSIONS)
-        for at in range(0, len(n), 8192):
-            total += n[at:at + 8192].astype(np.float32) @ _vectors(triples[at:at + 8192].astype(np.uint64))
-        return pa.table({"lang": group.column("lang")[:1], "profile": pa.array([total.tolist()], pa.list_(pa.float64()))})
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            langs, own = np.unique(batch.column("lang").to_pylist(), return_inverse=True)
+            triples, n = (batch.column(c).to_numpy() for c in ("triple", "n"))
+            for at in range(0, len(n), 8192):
+                vectors = _vectors(triples[at:at + 8192].astype(np.uint64))
+                for i in np.unique(own[at:at + 8192]):
+                    totals.setdefault(str(langs[i]), np.zeros(DIMENSIONS))
+                    totals[str(langs[i])] += np.where(own[at:at + 8192] == i, n[at:at + 8192], 0).astype(float) @ vectors
+        for lang, total in totals.items():
+            yield _bundle(lang, total)
+
+    def add(group: pa.Table) -> pa.Table:
+        parts = group.column("bundle").combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+        return pa.Table.from_batches([_bundle(group.column("lang")[0].as_py(), parts.sum(axis=0))])
 
     counts = (labelled.where("lang is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
               .mapInArrow(count, "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n")))
-    rows = counts.groupBy("lang").applyInArrow(bundle, "lang string, profile array<double>").limit(MOST_LANGUAGES + 1).collect()
-    if len(rows) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
-    rows = sorted(rows, key=lambda r: r.lang)
-    profiles = np.array([r.profile for r in rows], np.float32).reshape(-1, DIMENSIONS)
-    return [r.lang for r in rows], profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
+    bundles = counts.mapInArrow(bundle, "lang string, bundle array<double>")
+    return saved(bundles.groupBy("lang").applyInArrow(add, "lang string, bundle array<double>"), "language-profiles")
+
+
+def _bundle(lang: str, total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([total.tolist()], pa.list_(pa.float64()))], ["lang", "bundle"])
+
 
+def _blocks(profiles: DataFrame) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Languages in order with their profiles at length 1, up to MOST_LANGUAGES at a time."""
+    rows = profiles.orderBy("lang").toLocalIterator()
+    while block := list(islice(rows, MOST_LANGUAGES)):
+        vectors = np.array([r.bundle for r in block], np.float32)
+        yield [r.lang for r in block], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
-def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Predict the language of every text from the text alone.
+
+def identify_language(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Predict the language of every text from the text alone, by ``language_profiles``.
 
     Returns ``row`` (the document's own columns), lang_pred and score, the cosine from 0 to 1
     between the text and the language's profile. NULL texts and texts without letters, and all
-    texts if the model has no language, are ``und`` with score 0. Equal cosines go to the
-    language that sorts first.
+    texts if there is no profile, are ``und`` with score 0. Equal cosines go to the language
+    that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = docs.select(F.struct("*").alias("row"), F.lit(None).cast("string").alias("lang_pred"), F.lit(-1.0).alias("score"))
+    schema = found.schema
+    for block in _blocks(profiles):
+        found = found.mapInArrow(_nearest(docs.sparkSession.sparkContext.broadcast(block)), schema)
+    return found.select("row", F.coalesce("lang_pred", F.lit(UNKNOWN)).alias("lang_pred"), F.greatest("score", F.lit(0.0)).alias("score"))
+
 
-    def judge(column: pa.Array) -> dict[str, pa.Array]:
+def _nearest(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Puts the nearest of some languages where it is nearer than the one found before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, profiles = shared.value
-        names, scores = [], []
-        for _, texts in _parts(column):
-            vectors = _text_vectors(texts)
-            length = np.linalg.norm(vectors, axis=1)
-            if not langs:
-                length[:] = 0
-            cosines = vectors @ profiles.T / np.maximum(length, 1e-9)[:, None] if langs else np.zeros((len(texts), 1))
-            best = cosines.argmax(axis=1)
-            names += [langs[b] if n else UNKNOWN for b, n in zip(best, length, strict=True)]
-            scores += np.where(length > 0, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float).tolist()
-        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
-
-    return annotated(docs, judge, "lang_pred string, score double")
+        for batch in batches:
+            names, scores = batch.column("lang_pred").to_pylist(), batch.column("score").to_pylist()
+            for first, texts in _parts(batch.column("row").field("text")):
+                vectors = _text_vectors(texts)
+                length = np.linalg.norm(vectors, axis=1)
+                cosines = vectors @ profiles.T / np.maximum(length, 1e-9)[:, None]
+                best, near = cosines.argmax(axis=1), np.minimum(cosines.max(axis=1), 1).astype(float)
+                for i in np.flatnonzero((length > 0) & (near > scores[first:first + len(texts)])).tolist():
+                    names[first + i], scores[first + i] = langs[best[i]], float(near[i])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             ["row", "lang_pred", "score"])
+
+    return run

@@ -14,10 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words of addresses that reject a page by themselves (strict) or together (soft).
-STRICT = ("casino", "escort", "hentai", "porn", "porno", "sportsbook", "viagra", "warez", "xxx")
-SOFT = ("adult", "bet", "bonus", "cheap", "crack", "dating", "deal", "free", "jackpot", "keygen", "loan", "nude", "pharmacy",
-        "pills", "poker", "sex", "slots", "torrent", "win")
+#: Words of addresses that reject a page by themselves.
+STRICT = tuple("""
+camgirl camgirls casino casinos cialis escort escorts hentai milf porn porno pornografia pornographie pornos spielautomaten
+sportsbook tragaperras viagra warez xxx
+""".split())
+#: Words that reject a page only together with another one, in English, German, French and Spanish.
+SOFT = tuple("""
+ads adult adults bet bets betting bonus cam cams cheap crack cracked dating deal erotic farm free gambling jackpot keygen loan loans
+naked nude nudes payday pharmacy pill pills poker replica sex sexy slot slots spam torrent torrents track tracker win winner
+billig erotik gewinn gratis kostenlos kredit nackt pillen wetten
+gagner gratuit paris-sportifs pilules rencontres sexe
+apuestas barato citas desnuda desnudas ganar pastillas sexo
+""".split())
 
 
 def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, needed: int = 2) -> dict[str, int]:

@@ -2,6 +2,7 @@
 empty tables, and extra columns whose names the operators use themselves."""
 
 import os
+from itertools import product
 
 import numpy as np
 import pytest
@@ -145,6 +146,16 @@ def test_languages(docs, none):
     assert language_id.identify_language(none, model).count() == 0
 
 
+def test_languages_beyond_one_pass_and_one_task_are_judged_alike(spark, monkeypatch):
+    texts = [(i, f"{a}{b}{a} {b}{a}{a}{b} " * 5, a + b) for i, (a, b) in enumerate(product("abcdé", "xyz"))]  # made-up languages
+    docs = spark.createDataFrame([*texts, (99, "123", "ax"), (100, "abc", None)], "doc_id long, text string, lang string")
+    whole = language_id.identify_language(docs, language_id.language_profiles(docs.coalesce(1))).collect()
+    assert all(r.lang_pred == r.row.lang for r in whole if r.row.doc_id < 99)
+    monkeypatch.setattr(language_id, "MOST_LANGUAGES", 4)
+    parts = language_id.identify_language(docs, language_id.language_profiles(docs.repartition(8))).collect()
+    assert {r.row.doc_id: r.lang_pred for r in parts} == {r.row.doc_id: r.lang_pred for r in whole}
+
+
 def test_quality(docs, none):
     rows = quality_model.judge_quality(docs, docs.select("doc_id").where("doc_id in (1, 5)")).collect()
     assert len(rows) == len(ROWS) and {r.kept for r in rows if r.doc_id in (2, 3)} == {True}
