@@ -42,7 +42,8 @@ class PieceEncoder(dict):
     """A byte-level BPE tokenizer that encodes each distinct piece of text once: the ids of known
     pieces, as little-endian unsigned 32-bit integers.
 
-    Texts with one of the tokenizer's special tokens in them are encoded whole.
+    A piece that follows a cut is kept without the space of the cut, the first piece of a text with
+    a space more. Texts with one of the tokenizer's special tokens in them are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -62,21 +63,21 @@ class PieceEncoder(dict):
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, keys: set[str]) -> None:
         """Encode new pieces: those that begin with a cut and end in no space as one text, as
         tokens never reach over a cut."""
-        inner = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
-        ids = self._ids("".join(inner))
-        ends = np.cumsum([len(p.encode()) for p in inner], dtype=np.int64)
+        inner = [k for k in keys if k and k[0] != " " and not k[-1].isspace()]
+        ids = self._ids(" ".join(["", *inner]))
+        ends = np.cumsum([len(k.encode()) + 1 for k in inner], dtype=np.int64)
         bytes_read = np.cumsum(self.lengths[ids])
         at = np.searchsorted(bytes_read, ends)
         if len(inner) and at[-1] < len(ids) and (bytes_read[at] == ends).all():
             data, stops = ids.tobytes(), (4 * at + 4).tolist()
             self.held += int(ends[-1]) + len(data)
             self.update(zip(inner, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
-        for piece in [p for p in pieces if p not in self]:
-            self[piece] = ids = self._ids(piece).tobytes()
-            self.held += len(piece) + len(ids)
+        for key in [k for k in keys if k not in self]:
+            self[key] = ids = self._ids(key[1:] if key[:1] == " " else " " + key).tobytes()
+            self.held += len(key) + len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of whole texts; their new pieces are encoded together."""
@@ -88,14 +89,17 @@ class PieceEncoder(dict):
             if self.special and self.special.search(text):
                 ids.append([self._ids(text).tobytes()])
                 continue
-            first, *others = CUT.split(text) if WIDE_GAP.search(text) else text.split(" ")
-            pieces = [first, *map(" ".__add__, others)]
-            ids.append(own := [*map(self.get, pieces)])
-            new += [(own, i, pieces[i]) for i, known in enumerate(own) if known is None]
+            # Printable texts have no white space but single characters " ".
+            wide = ("  " in text or not text.isprintable()) and WIDE_GAP.search(text)
+            keys = CUT.split(text) if wide else text.split(" ")
+            keys[0] = " " + keys[0]
+            ids.append(own := [*map(self.get, keys)])
+            if None in own:
+                new += [(own, i, keys[i]) for i, known in enumerate(own) if known is None]
         if new:
-            self._learn({piece for _, _, piece in new})
-        for own, i, piece in new:
-            own[i] = self[piece]
+            self._learn({key for _, _, key in new})
+        for own, i, key in new:
+            own[i] = self[key]
         return [b"".join(own) for own in ids]
 
 
