@@ -181,17 +181,22 @@ def union_telemetry(facts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+#: Samples among which one task looks for exact repeats, about.
+SAMPLES_PER_TASK = 500_000
+
+
 def latest_load_samples(car: DataFrame) -> DataFrame:
     """Car samples of the newest load of each (session, driver); exact repeats count once.
 
     The newest load time is an aggregate (combined map-side, one row per session and driver)
     joined back on the entity key: stored and broadcast while small, so a hot session is never
     gathered into one task; beyond the limit the join shuffles and adaptive execution splits
-    the hot key. De-duplication shuffles on all columns, including the sample time, so it
-    spreads a hot session over all tasks too."""
-    newest = stored(
-        car.groupBy("session_key", "driver_number").agg(F.max("time_loaded").alias("_newest")))
-    kept = car.join(newest, ["session_key", "driver_number"], "inner").filter(
-        F.col("time_loaded") == F.col("_newest")).drop("_newest")
+    the hot key. Repeats are looked for among samples of the same time, dealt over as many tasks
+    as the feed has rows for: a hot session spreads over all of them, and the memory of a task
+    stays the same however large the feed or its files are."""
+    newest = stored(car.groupBy("session_key", "driver_number").agg(
+        F.max("time_loaded").alias("_newest"), F.count("*").alias("_samples")))
+    tasks = 1 + (newest.agg(F.sum("_samples")).first()[0] or 0) // SAMPLES_PER_TASK
+    kept = car.join(newest, ["session_key", "driver_number"], "inner").filter(F.col("time_loaded") == F.col("_newest"))
     return kept.select("session_key", "meeting_key", "driver_number", "date", "speed", "rpm", "n_gear", "throttle",
-                       "brake", "drs", "time_loaded").distinct()
+                       "brake", "drs", "time_loaded").repartition(tasks, "session_key", "driver_number", "date").distinct()

@@ -83,6 +83,14 @@ def test_latest_load_keeps_only_the_newest_load_once(spark):
     assert sorted((r.driver_number, r.time_loaded) for r in rows) == [(4, at(99999)), (81, at(86400))]
 
 
+def test_repeats_are_dropped_in_as_many_tasks_as_the_feed_has_rows_for(spark, monkeypatch):
+    monkeypatch.setattr(marts, "SAMPLES_PER_TASK", 10, raising=False)
+    samples = [car(1, 4, at(i)) for i in range(200)]
+    found = marts.latest_load_samples(Tables(spark, car_telemetry=samples * 2)["car_telemetry"])
+    assert found.rdd.getNumPartitions() >= 40
+    assert found.count() == 200
+
+
 def test_dimension_keeps_repeats_and_surrogate_key_format(spark):
     t = Tables(spark, sessions=[session(7), session(7), session(7, time_loaded=None)])
     dim = marts.dim_sessions(t["sessions"]).collect()
