@@ -23,7 +23,8 @@ from pitwall.sources.schemas import ENDPOINT_SCHEMAS
 KEYS = ["endpoint", "session_key", "driver_number", "response_id"]
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch as its own partition of a table; a replay replaces it."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy("batch_id")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
@@ -40,14 +41,14 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             parsed.append(checked)
             rows = checked.filter(F.col("error").isNull()).select(*KEYS, F.explode("_records").alias("_r")).select(
                 *[F.col(k).alias(f"_{k}") for k in KEYS], *naive_timestamps(F.col("_r"), schema))
-            _overwrite_batch(rows, os.path.join(root, "records", f"endpoint={endpoint}"), batch_id)
+            overwrite_batch(rows, os.path.join(root, "records", f"endpoint={endpoint}"), batch_id)
         checked = reduce(lambda a, b: a.unionByName(b), [c.withColumn("records", F.size("_records").cast("long")).drop("_records") for c in parsed])
         unknown = batch.filter(~F.col("endpoint").isin(*ENDPOINT_SCHEMAS) | F.col("endpoint").isNull()).withColumn(
             "error", F.lit("unknown endpoint"))
         rejected = checked.filter(F.col("error").isNotNull()).drop("records").unionByName(unknown)
-        _overwrite_batch(rejected, os.path.join(root, "quarantine"), batch_id)
+        overwrite_batch(rejected, os.path.join(root, "quarantine"), batch_id)
         landed = checked.filter(F.col("error").isNull()).select(*KEYS, "records")
-        _overwrite_batch(landed, os.path.join(root, "landed"), batch_id)
+        overwrite_batch(landed, os.path.join(root, "landed"), batch_id)
     finally:
         for checked in parsed:
             checked.unpersist()

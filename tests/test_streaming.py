@@ -85,6 +85,39 @@ def test_telemetry_stream_restarts_without_loss_or_repeats(spark, sf0001):
     assert rows(got) == rows(marts.telemetry_fact(raw.car, raw.location))
 
 
+def test_telemetry_stream_matches_over_many_batches_without_state_by_row(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="stream-telemetry-batches-")
+    raw = RawTables(spark, sf0001)
+    inbox, out, cp = (os.path.join(run, name) for name in ("inbox", "out", "cp"))
+    os.makedirs(inbox)
+    # Cars arrive before, with and after their positions; the times of the batches overlap.
+    for table, parts in (("car_samples", (0, 1, 2)), ("location_samples", (2, 0, 1))):
+        for i, part in enumerate(parts):
+            copy_rows(sf0001, table, inbox, f"{table}-{i}.parquet", f"(epoch_us(date) // 1000) % 3 = {part}")
+    feeds = [sources.stream_raw(spark, inbox, t, max_files_per_trigger=1) for t in ("car_telemetry", "car_location")]
+    telemetry.start_telemetry_stream(*feeds, out, cp).awaitTermination()
+    assert len([name for name in os.listdir(f"{cp}/commits") if name.isdigit()]) == 3
+    assert rows(spark.read.parquet(out).select(*marts.TELEMETRY_COLUMNS)) == rows(marts.telemetry_fact(raw.car, raw.location))
+    assert not os.path.exists(f"{cp}/state")
+
+
+def test_a_replayed_telemetry_batch_replaces_its_output(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="stream-telemetry-replay-")
+    raw = RawTables(spark, sf0001)
+    inbox, out, cp = (os.path.join(run, name) for name in ("inbox", "out", "cp"))
+    os.makedirs(inbox)
+    for i, where in enumerate(["date < '2025-03-22'", "date >= '2025-03-22'"]):
+        for table in ("car_samples", "location_samples"):
+            copy_rows(sf0001, table, inbox, f"{table}-{i}.parquet", where)
+        feeds = [sources.stream_raw(spark, inbox, t) for t in ("car_telemetry", "car_location")]
+        telemetry.start_telemetry_stream(*feeds, out, cp).awaitTermination()
+    # As after a stop between the writing of the last batch and its commit.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{cp}/commits/{name}")
+    telemetry.start_telemetry_stream(*feeds, out, cp).awaitTermination()
+    assert rows(spark.read.parquet(out).select(*marts.TELEMETRY_COLUMNS)) == rows(marts.telemetry_fact(raw.car, raw.location))
+
+
 def test_landing_stream_counts_each_accepted_response_once(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-landing-")
     inbox = os.path.join(run, "inbox")
