@@ -92,3 +92,11 @@ def test_tokens_within_groups(cuts):
 def test_words_make_the_same_pieces_as_whole_texts(text):
     encoder = token_alignment.WordTokens(paths()[1])
     assert b"".join(encoder.encode([text])) == b"".join(i.to_bytes(4, "little") for i in encoder.model.encode(text))
+
+
+def test_encoders_remember_a_bounded_number_of_words():
+    texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(600)]
+    for encoder in (token_alignment.ByteTokens(paths()[0]), token_alignment.WordTokens(paths()[1])):
+        first = encoder.encode(texts[:1])
+        assert max(encoder.encode([text]) and len(encoder) for text in texts) < 300_000
+        assert encoder.encode(texts[:1]) == first
