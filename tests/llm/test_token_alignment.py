@@ -100,3 +100,13 @@ def test_encoders_remember_a_bounded_number_of_words():
         first = encoder.encode(texts[:1])
         assert max(encoder.encode([text]) and len(encoder) for text in texts) < 300_000
         assert encoder.encode(texts[:1]) == first
+
+
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    read = []
+    for kind in (token_alignment.ByteTokens, token_alignment.WordTokens):
+        encode = kind.encode
+        monkeypatch.setattr(kind, "encode", lambda self, texts, encode=encode: read.extend(texts) or encode(self, texts))
+    block = token_alignment._block([1, 2, 3], ["some more words " * 500 + "end", "more words", "a▁b words"], *paths())
+    assert [d["n_words"] for d in block["documents"]] == [1501, 2, 0]
+    assert sum(map(len, read)) < 200
