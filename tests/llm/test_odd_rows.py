@@ -250,3 +250,12 @@ def test_pairs_grow_with_the_copies_of_a_text_not_with_their_square(spark, monke
         rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, 80).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 4, 80)
     assert compared[1] < 3 * compared[0] and compared[1] < 60_000
+
+
+def test_neighbours_in_one_component_are_not_paired(spark):
+    words = [f"w{i}" for i in range(40)]  # a made-up text and three copies with the same edit and an end of their own
+    edited = [*words[:10], "x", *words[11:]]
+    texts = spark.createDataFrame([(0, " ".join(words)), *((i, " ".join([*edited, f"end{i}"])) for i in (1, 2, 3))], "node long, text string")
+    buckets = spark.createDataFrame([(7, node, label, (0, 0)) for node, label in [(0, 0), (1, 1), (2, 1), (3, 3)]],
+                                    "band long, node long, label long, centre struct<node: long, label: long>")
+    assert {tuple(r) for r in near_dedup._neighbours(buckets, texts, 4).collect()} == {(3, 1), (3, 2)}
